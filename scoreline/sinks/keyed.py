@@ -51,8 +51,9 @@ class KeyedTable:
             reader = reader.schema(T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())]))
         return reader.parquet(self.path).drop(BUCKET)
 
-    def _read_buckets(self, buckets: list[int]) -> DataFrame:
-        return self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(buckets)).drop(BUCKET)
+    def _read_buckets(self, buckets: list[int], schema: T.StructType) -> DataFrame:
+        full = T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])
+        return self.spark.read.schema(full).parquet(self.path).where(F.col(BUCKET).isin(buckets)).drop(BUCKET)
 
     def overwrite(self, df: DataFrame) -> None:
         """Replace the whole table."""
@@ -89,7 +90,7 @@ class KeyedTable:
                 touched = [r[0] for r in bucketed.select(BUCKET).distinct().collect()]
                 if not touched:
                     return
-                merged = combine(self._read_buckets(touched), updates)
+                merged = combine(self._read_buckets(touched, updates.schema), updates)
             (
                 merged.withColumn(BUCKET, self.bucket_of())
                 .write.mode("overwrite")

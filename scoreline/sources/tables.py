@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreline.sinks.files import path_is_file
 from scoreline.specs import ACTIVITIES, ANSWERS, BROKER_SCHEMA, GROUPS, ROUNDS, USERS, TableSpec
 
 
@@ -72,6 +73,10 @@ def read_broker_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     reader = spark.readStream.schema(BROKER_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if path_is_file(spark, path):
+        # The file source watches folders; watch the parent for this one name.
+        parent, _, name = path.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(parent)
     return reader.parquet(path)
 
 
