@@ -55,10 +55,14 @@ class KeyedTable:
         full = T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])
         return self.spark.read.schema(full).parquet(self.path).where(F.col(BUCKET).isin(buckets)).drop(BUCKET)
 
+    def _bucketed(self, df: DataFrame) -> DataFrame:
+        # Rebalance on the bucket: about one file per bucket, big buckets split.
+        return df.withColumn(BUCKET, self.bucket_of()).hint("rebalance", BUCKET)
+
     def overwrite(self, df: DataFrame) -> None:
         """Replace the whole table."""
         (
-            df.withColumn(BUCKET, self.bucket_of())
+            self._bucketed(df)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .partitionBy(BUCKET)
@@ -92,7 +96,7 @@ class KeyedTable:
                     return
                 merged = combine(self._read_buckets(touched, updates.schema), updates)
             (
-                merged.withColumn(BUCKET, self.bucket_of())
+                self._bucketed(merged)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "static")
                 .partitionBy(BUCKET)

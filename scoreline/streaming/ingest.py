@@ -118,6 +118,7 @@ class IngestJob:
     # Called after each table's history write; the recovery drill uses it to
     # cut a batch off mid-write.
     after_history: Callable[["IngestJob", TableSpec, int], None] | None = None
+    _persisted: list[DataFrame] = field(default_factory=list)
 
     # ---------- storage handles ----------
     def state_table(self, spec: TableSpec) -> KeyedTable:
@@ -180,6 +181,9 @@ class IngestJob:
             for p in parsed.values():
                 p.unpersist()
             decoded.unpersist()
+            for rows in self._persisted:
+                rows.unpersist()
+            self._persisted.clear()
 
     def _write_rejects(self, parsed: list[DataFrame], batch_id: int) -> None:
         rejects = None
@@ -194,7 +198,11 @@ class IngestJob:
             )
             rejects = r if rejects is None else rejects.unionByName(r)
         earlier = self.read_rejects().where(F.col("batch_id") != batch_id).select(*BROKER_COORDS)
-        fresh = rejects.join(earlier, BROKER_COORDS, "left_anti").withColumn("batch_id", F.lit(batch_id).cast("long"))
+        fresh = (
+            rejects.join(earlier, BROKER_COORDS, "left_anti")
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .hint("rebalance")
+        )
         (
             fresh.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -214,24 +222,23 @@ class IngestJob:
                 .select(*BROKER_COORDS)
             )
             rows = rows.join(earlier, BROKER_COORDS, "left_anti")
-        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        # Rebalance by date: one file per date and batch, large dates split.
+        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+        self._persisted.append(rows)
         (
-            rows.write.mode("overwrite")
+            rows.hint("rebalance", "ingest_date")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("ingest_date", "batch_id")
             .parquet(path)
         )
-        return (
-            self.spark.read.schema(history_schema(spec))
-            .parquet(path)
-            .where(F.col("batch_id") == batch_id)
-        )
+        return rows.select(*[f.name for f in history_schema(spec).fields])
 
     def _write_notices(self, counts: list[DataFrame], batch_id: int) -> None:
         union = counts[0]
         for c in counts[1:]:
             union = union.unionByName(c)
-        notices = union.select(
+        notices = union.coalesce(1).select(
             F.concat(F.lit("ingest."), F.col("table_name")).alias("topic"),
             F.lit(None).cast("string").alias("key"),
             F.col("count").cast("string").alias("value"),
