@@ -23,6 +23,7 @@ against the history partitions of the same ingest dates.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -164,16 +165,10 @@ class IngestJob:
         }
         try:
             self._write_rejects(list(parsed.values()), batch_id)
-            counts = []
-            for spec in self.tables:
-                valid = parsed[spec.name].where(F.col("value").isNotNull() & F.col("reject_reason").isNull())
-                history = self._write_history(spec, valid, batch_id)
-                if self.after_history is not None:
-                    self.after_history(self, spec, batch_id)
-                self.state_table(spec).merge(
-                    state_rows(history, spec), combine_state(spec), token=f"batch-{batch_id}"
-                )
-                counts.append(history.groupBy().count().select(F.lit(spec.name).alias("table_name"), "count"))
+            # The tables are independent: their history and state writes run as
+            # concurrent Spark jobs, so small tables do not wait on answers.
+            with ThreadPoolExecutor(max_workers=len(self.tables)) as pool:
+                counts = list(pool.map(lambda spec: self._ingest_table(spec, parsed[spec.name], batch_id), self.tables))
             self._write_notices(counts, batch_id)
             for hook in self.after_batch:
                 hook(self, batch, batch_id)
@@ -185,6 +180,15 @@ class IngestJob:
                 rows.unpersist()
             self._persisted.clear()
 
+    def _ingest_table(self, spec: TableSpec, parsed: DataFrame, batch_id: int) -> DataFrame:
+        """History then state for one table; returns its batch row count (lazy)."""
+        valid = parsed.where(F.col("value").isNotNull() & F.col("reject_reason").isNull())
+        history = self._write_history(spec, valid, batch_id)
+        if self.after_history is not None:
+            self.after_history(self, spec, batch_id)
+        self.state_table(spec).merge(state_rows(history, spec), combine_state(spec), token=f"batch-{batch_id}")
+        return history.groupBy().count().select(F.lit(spec.name).alias("table_name"), "count")
+
     def _write_rejects(self, parsed: list[DataFrame], batch_id: int) -> None:
         rejects = None
         for p in parsed:
