@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreline.functions.numeric import exact_sum, from_fixed_point, guarded_ratio
+from scoreline.operators.dedup import best_per_key
+from scoreline.operators.lookup import lookup_nested
 from scoreline.operators.ranking import competition_rank
 from scoreline.sources.tables import QuizTables
 
@@ -163,26 +165,16 @@ def round_activity_documents(rounds: DataFrame, activities: DataFrame) -> DataFr
     Activities are a dimension of a few rows per round, so the per-round array
     stays small; the grouping is done before the join.
     """
-    gathered = activities.groupBy("roundId").agg(
-        F.collect_list(F.struct("activityId", "activityWeight")).alias("_acts")
-    )
-    empty = F.array().cast("array<struct<activityId:bigint,activityWeight:double>>")
-    return rounds.join(gathered, "roundId", "left").select(
-        "roundId", "roundName", "roundScoreBonus", F.coalesce(F.col("_acts"), empty).alias("activities")
-    )
+    matched = activities.where(F.col("roundId").isNotNull())
+    docs = lookup_nested(rounds, matched, "roundId", "roundId", "activities", ["activityId", "activityWeight"])
+    return docs.select("roundId", "roundName", "roundScoreBonus", "activities")
 
 
 def best_attempt_rows(answers: DataFrame) -> DataFrame:
-    """The best attempt row per user and activity: highest score, then newest.
-
-    ``max`` over a struct compares field by field with nulls lowest, and runs
-    as a partial aggregate, so a user with a huge share of attempts is reduced
-    map-side before the shuffle.
-    """
-    best = answers.groupBy("userId", "activityId").agg(
-        F.max(F.struct("scoreOfAccuracy", "answerDatetime", "approved")).alias("_b")
-    )
-    return best.select("userId", "activityId", "_b.scoreOfAccuracy", "_b.answerDatetime", "_b.approved")
+    """The best attempt row per user and activity: highest score, then newest
+    (nulls lowest); a partial aggregate, so a heavy user is reduced map-side."""
+    best = best_per_key(answers, ["userId", "activityId"], "scoreOfAccuracy", "answerDatetime")
+    return best.select("userId", "activityId", "scoreOfAccuracy", "answerDatetime", "approved")
 
 
 def distinct_answers(answers: DataFrame) -> DataFrame:
