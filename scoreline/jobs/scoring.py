@@ -138,7 +138,7 @@ def approx_round_score_quantiles(spark: SparkSession, base_dir: str) -> DataFram
     """Approximate median, 90th and 99th percentile of round scores per round."""
     t = QuizTables.from_dir(spark, base_dir)
     rounds = scores.round_scores(scores.activity_scores(t.answers, t.activities), t.rounds)
-    return approx.quantiles(rounds, "roundId", "roundScore", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+    return approx.quantiles_by_counts(rounds, "roundId", "roundScore", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
 
 
 def approx_players_per_round(spark: SparkSession, base_dir: str) -> DataFrame:
