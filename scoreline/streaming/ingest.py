@@ -42,7 +42,7 @@ from scoreline.plans.cdc import (
     live_rows,
     state_rows,
 )
-from scoreline.sinks.files import path_exists
+from scoreline.sinks.files import path_exists, remove_own_folder
 from scoreline.sinks.keyed import KeyedTable
 from scoreline.specs import QUIZ_TABLES, TableSpec
 
@@ -119,7 +119,6 @@ class IngestJob:
     # Called after each table's history write; the recovery drill uses it to
     # cut a batch off mid-write.
     after_history: Callable[["IngestJob", TableSpec, int], None] | None = None
-    _persisted: list[DataFrame] = field(default_factory=list)
 
     # ---------- storage handles ----------
     def state_table(self, spec: TableSpec) -> KeyedTable:
@@ -176,9 +175,7 @@ class IngestJob:
             for p in parsed.values():
                 p.unpersist()
             decoded.unpersist()
-            for rows in self._persisted:
-                rows.unpersist()
-            self._persisted.clear()
+            remove_own_folder(self.spark, f"{self.layout.root}/_staging/batch={batch_id}")
 
     def _ingest_table(self, spec: TableSpec, parsed: DataFrame, batch_id: int) -> DataFrame:
         """History then state for one table; returns its batch row count (lazy)."""
@@ -202,11 +199,11 @@ class IngestJob:
             )
             rejects = r if rejects is None else rejects.unionByName(r)
         earlier = self.read_rejects().where(F.col("batch_id") != batch_id).select(*BROKER_COORDS)
-        fresh = (
-            rejects.join(earlier, BROKER_COORDS, "left_anti")
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .hint("rebalance")
-        )
+        fresh = self._stage(
+            rejects.join(earlier, BROKER_COORDS, "left_anti").withColumn("batch_id", F.lit(batch_id).cast("long")),
+            "rejects",
+            batch_id,
+        ).hint("rebalance")
         (
             fresh.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -214,6 +211,18 @@ class IngestJob:
             .parquet(self.layout.rejects)
         )
 
+    def _stage(self, rows: DataFrame, name: str, batch_id: int) -> DataFrame:
+        """Write ``rows`` to this batch's staging folder and continue from the copy.
+
+        The rows are computed from earlier output of the same table (to drop
+        repeats); staging them first means the table write and everything
+        after it read a fixed copy, never the folder being rewritten, and a
+        retried batch simply rewrites its staging folder.
+        """
+        path = f"{self.layout.root}/_staging/batch={batch_id}/{name}"
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def _write_history(self, spec: TableSpec, valid: DataFrame, batch_id: int) -> DataFrame:
         path = self.layout.history(spec)
         rows = history_rows(valid, spec)
@@ -226,17 +235,16 @@ class IngestJob:
                 .select(*BROKER_COORDS)
             )
             rows = rows.join(earlier, BROKER_COORDS, "left_anti")
+        staged = self._stage(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), f"history-{spec.name}", batch_id)
         # Rebalance by date: one file per date and batch, large dates split.
-        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
-        self._persisted.append(rows)
         (
-            rows.hint("rebalance", "ingest_date")
+            staged.hint("rebalance", "ingest_date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("ingest_date", "batch_id")
             .parquet(path)
         )
-        return rows.select(*[f.name for f in history_schema(spec).fields])
+        return staged.select(*[f.name for f in history_schema(spec).fields])
 
     def _write_notices(self, counts: list[DataFrame], batch_id: int) -> None:
         union = counts[0]
