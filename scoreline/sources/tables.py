@@ -1,5 +1,8 @@
 """Readers for the relational quiz tables and the broker dumps.
 
+All times in this package are UTC (dates of broker time, parsed seed times,
+as-of cut-offs), so every reader pins the session time zone to UTC.
+
 Landed tables live in one folder as ``quiz_<table>.parquet``; broker dumps as
 ``change_messages.parquet`` and ``notice_messages.parquet``. Every reader
 applies the declared schema with a projection, so Parquet column pruning and
@@ -13,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreline.session import ensure_utc
 from scoreline.sinks.files import path_is_file
 from scoreline.specs import ACTIVITIES, ANSWERS, BROKER_SCHEMA, GROUPS, ROUNDS, USERS, TableSpec
 
@@ -23,6 +27,7 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_spec(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """Read a landed table and cast it to the spec's schema."""
+    ensure_utc(spark)
     df = spark.read.parquet(path)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
 
@@ -59,6 +64,7 @@ class QuizTables:
 
 def read_broker_dump(spark: SparkSession, path: str) -> DataFrame:
     """A broker dump (key, value, topic, partition, offset, timestamp) as a batch."""
+    ensure_utc(spark)
     df = spark.read.parquet(path)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in BROKER_SCHEMA.fields])
 
@@ -70,6 +76,7 @@ def read_broker_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     stand-in for ``spark.readStream.format("kafka")``, which yields the same
     six columns (see ``kafka_stream``).
     """
+    ensure_utc(spark)
     reader = spark.readStream.schema(BROKER_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
