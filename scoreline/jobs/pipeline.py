@@ -1,8 +1,9 @@
 """End-to-end jobs: change messages through ingest, scoring and serving.
 
-The ingest job runs with hooks that, after each micro-batch has updated the
-current-state tables, recompute and store the score views and rebuild the
-serving table (or keep a round score table current incrementally).
+The ingest job runs with a hook that, after each micro-batch has updated the
+current-state tables, brings the stored round, user and group leaderboards up
+to date by recomputing only the rounds the batch touched, then rebuilds the
+serving table.
 """
 
 from __future__ import annotations
@@ -11,33 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoreline.jobs.cdc import run_ingest
 from scoreline.session import new_run_dir
-from scoreline.sinks.serving import ServingTable
-from scoreline.sinks.stored import ScoreStore
-from scoreline.streaming.refresh import IncrementalRoundScores, PipelineRefresh
+from scoreline.streaming.refresh import IncrementalLeaderboard, IncrementalRoundScores
 
 
-def _pipeline(spark: SparkSession, base_dir: str, job: str) -> str:
-    root = new_run_dir(spark, job)
-    run_ingest(spark, base_dir, job=f"{job}-ingest", hooks=[PipelineRefresh(spark, root)])
-    return root
+def _pipeline(spark: SparkSession, base_dir: str, job: str) -> IncrementalLeaderboard:
+    keeper = IncrementalLeaderboard(spark, new_run_dir(spark, job))
+    run_ingest(spark, base_dir, job=f"{job}-ingest", hooks=[keeper])
+    return keeper
 
 
 def cdc_to_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-round user leaderboard over the tables rebuilt from change messages."""
-    root = _pipeline(spark, base_dir, "cdc_to_leaderboard")
-    return ScoreStore(spark, f"{root}/scores").read_view("user_scores")
+    return _pipeline(spark, base_dir, "cdc_to_leaderboard").user_scores()
 
 
 def cdc_to_group_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Group leaderboard over the tables rebuilt from change messages."""
-    root = _pipeline(spark, base_dir, "cdc_to_group_leaderboard")
-    return ScoreStore(spark, f"{root}/scores").read_view("group_scores")
+    return _pipeline(spark, base_dir, "cdc_to_group_leaderboard").group_scores()
 
 
 def cdc_to_cache(spark: SparkSession, base_dir: str) -> DataFrame:
     """Serving hashes after change messages flowed through ingest and scoring."""
-    root = _pipeline(spark, base_dir, "cdc_to_cache")
-    return ServingTable(spark, f"{root}/serving").read().select("cache_key", "field", "value")
+    keeper = _pipeline(spark, base_dir, "cdc_to_cache")
+    return keeper.cacher.serving.read().select("cache_key", "field", "value")
 
 
 def incremental_score_refresh(spark: SparkSession, base_dir: str) -> DataFrame:

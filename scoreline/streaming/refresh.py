@@ -9,7 +9,9 @@
   runs one refresh per micro-batch that holds at least one ingest notice,
   however many it holds.
 * ``IncrementalRoundScores`` keeps a stored round score table current after
-  every ingest micro-batch by recomputing only the rounds the batch touched.
+  every ingest micro-batch by recomputing only the rounds the batch touched;
+  ``IncrementalLeaderboard`` does the same for the user and group
+  leaderboards and the cache.
 
 Ranking needs the whole of a round, which a streaming aggregation cannot give
 (rank is rejected on streaming plans), so all recomputation happens on batch
@@ -180,36 +182,155 @@ class IncrementalRoundScores:
         # Bounded by the number of rounds, a small dimension.
         return sorted({r[0] for r in touched.distinct().collect()})
 
-    def __call__(self, job, batch: DataFrame, batch_id: int) -> None:
-        tables = state_tables(job)
+    def update(self, job, batch_id: int, tables: QuizTables) -> list[int] | None:
+        """Bring the table up to date; returns the rounds rewritten, or None
+        when the whole table was written."""
         if not path_exists(self.spark, self.path):
             full = scores.round_scores(scores.activity_scores(tables.answers, tables.activities), tables.rounds)
-            self._write(full, overwrite_all=True)
-            return
+            write_by_round(self.spark, full, self.path, ROUND_SCORES_SCHEMA, None)
+            return None
         touched = self._touched_rounds(job, batch_id, tables.activities)
-        if not touched:
-            return
-        acts = tables.activities.where(F.col("roundId").isin(touched))
-        answers = tables.answers.join(acts.select("activityId"), "activityId", "left_semi")
-        rounds = tables.rounds.where(F.col("roundId").isin(touched))
-        fresh = scores.round_scores(scores.activity_scores(answers, acts), rounds)
-        from scoreline.session import materialize
-
-        fresh = materialize(fresh)
-        self._write(fresh, overwrite_all=False)
-        present = {r[0] for r in fresh.select("roundId").distinct().collect()}
-        for round_id in touched:
-            folder = f"{self.path}/roundId={round_id}"
-            if round_id not in present and path_exists(self.spark, folder):
-                empty = self.spark.createDataFrame([], T.StructType(ROUND_SCORES_SCHEMA.fields[:-1]))
-                empty.coalesce(1).write.mode("overwrite").parquet(folder)
-
-    def _write(self, df: DataFrame, overwrite_all: bool) -> None:
-        mode = "static" if overwrite_all else "dynamic"
-        (
-            df.select("userId", "roundName", "roundScore", "rank", "roundId")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", mode)
-            .partitionBy("roundId")
-            .parquet(self.path)
+        if touched:
+            acts = tables.activities.where(F.col("roundId").isin(touched))
+            answers = tables.answers.join(acts.select("activityId"), "activityId", "left_semi")
+            rounds = tables.rounds.where(F.col("roundId").isin(touched))
+            fresh = scores.round_scores(scores.activity_scores(answers, acts), rounds)
+            write_by_round(self.spark, fresh, self.path, ROUND_SCORES_SCHEMA, touched)
+        return touched
+
+    def __call__(self, job, batch: DataFrame, batch_id: int) -> None:
+        self.update(job, batch_id, state_tables(job))
+
+
+def write_by_round(
+    spark: SparkSession, df: DataFrame, path: str, schema: T.StructType, rounds: list[int] | None
+) -> None:
+    """Write a table partitioned by roundId: the whole table when ``rounds`` is
+    None, else only those rounds' partitions (a round left without rows gets
+    an empty partition). The rows are materialized first, so the write never
+    reads the folder it replaces."""
+    from scoreline.session import materialize
+
+    cols = [f.name for f in schema.fields]
+    rows = materialize(df.select(*cols))
+    mode = "static" if rounds is None else "dynamic"
+    rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("roundId").parquet(path)
+    if rounds is None:
+        return
+    present = {r[0] for r in rows.select("roundId").distinct().collect()}
+    empty = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != "roundId"]))
+    for round_id in rounds:
+        folder = f"{path}/roundId={round_id}"
+        if round_id not in present and path_exists(spark, folder):
+            empty.coalesce(1).write.mode("overwrite").parquet(folder)
+
+
+USER_SCORES_SCHEMA = T.StructType(
+    [
+        T.StructField("userId", T.LongType()),
+        T.StructField("groupId", T.LongType()),
+        T.StructField("groupName", T.StringType()),
+        T.StructField("userName", T.StringType()),
+        T.StructField("image", T.StringType()),
+        T.StructField("roundName", T.StringType()),
+        T.StructField("roundScore", T.DoubleType()),
+        T.StructField("round_rank", T.IntegerType()),
+        T.StructField("rank", T.IntegerType()),
+        T.StructField("roundId", T.LongType()),
+    ]
+)
+GROUP_ROUND_SCHEMA = T.StructType(
+    [
+        T.StructField("groupId", T.LongType()),
+        T.StructField("scaled_sum", T.LongType()),
+        T.StructField("roundId", T.LongType()),
+    ]
+)
+USER_COLUMNS = ["userId", "roundId", "groupId", "groupName", "userName", "image", "roundName", "roundScore",
+                "round_rank", "rank"]
+
+
+class IncrementalLeaderboard:
+    """Ingest hook keeping round, user and group leaderboards (and the cache)
+    current after every micro-batch without recomputing untouched rounds.
+
+    * round_scores: as ``IncrementalRoundScores``.
+    * user_scores (partitioned by roundId): recomputed for the rounds whose
+      round scores changed, and for every round holding a row of a user whose
+      user row changed or whose group changed (a moved, renamed or deleted
+      group changes its members' rows and the round's re-ranking).
+    * group totals: exact per-(group, round) partial sums are kept by round,
+      so the group leaderboard is a small sum over rounds, not a pass over
+      all user rows.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, with_cache: bool = True):
+        self.spark = spark
+        root = root.rstrip("/")
+        self.rounds = IncrementalRoundScores(spark, f"{root}/scores/round_scores")
+        self.users_path = f"{root}/scores/user_scores"
+        self.group_round_path = f"{root}/scores/group_round_sums"
+        self.groups_path = f"{root}/scores/group_scores"
+        self.notices = NoticeLog(spark, f"{root}/notices")
+        self.cacher = CacheRefresher(spark, f"{root}/serving", self.notices) if with_cache else None
+
+    def user_scores(self) -> DataFrame:
+        return self.spark.read.schema(USER_SCORES_SCHEMA).parquet(self.users_path).select(*USER_COLUMNS)
+
+    def group_scores(self) -> DataFrame:
+        return self.spark.read.parquet(self.groups_path)
+
+    def _rounds_of_changed_users(self, job, batch_id: int, tables: QuizTables) -> list[int]:
+        from scoreline.specs import GROUPS, USERS
+
+        users = job.read_history(USERS).where(F.col("batch_id") == batch_id)
+        groups = job.read_history(GROUPS).where(F.col("batch_id") == batch_id).select("groupId")
+        members = tables.users.join(groups, "groupId", "left_semi").select("userId")
+        changed = users.select("userId").unionByName(members).where(F.col("userId").isNotNull()).distinct()
+        # Current round scores hold every row a changed user can have in the
+        # leaderboard, including users that had none before (a late user row).
+        hit = self.rounds.read().join(changed, "userId", "left_semi").select("roundId").distinct()
+        # Bounded by the number of rounds.
+        return [r[0] for r in hit.collect()]
+
+    def __call__(self, job, batch: DataFrame, batch_id: int) -> None:
+        started = time.perf_counter()
+        tables = state_tables(job)
+        touched = self.rounds.update(job, batch_id, tables)
+        round_rows = self.rounds.read()
+        if touched is None or not path_exists(self.spark, self.users_path):
+            users = scores.user_scores(round_rows, tables.users, tables.groups)
+            write_by_round(self.spark, users, self.users_path, USER_SCORES_SCHEMA, None)
+            sums = self._group_round_sums(self.user_scores())
+            write_by_round(self.spark, sums, self.group_round_path, GROUP_ROUND_SCHEMA, None)
+        else:
+            rounds = sorted(set(touched) | set(self._rounds_of_changed_users(job, batch_id, tables)))
+            if rounds:
+                subset = round_rows.where(F.col("roundId").isin(rounds))
+                users = scores.user_scores(subset, tables.users, tables.groups)
+                write_by_round(self.spark, users, self.users_path, USER_SCORES_SCHEMA, rounds)
+                fresh = self.user_scores().where(F.col("roundId").isin(rounds))
+                write_by_round(self.spark, self._group_round_sums(fresh), self.group_round_path, GROUP_ROUND_SCHEMA, rounds)
+        self._write_groups()
+        micros = (time.perf_counter() - started) * 1_000_000
+        self.notices.publish_execution_time(SCORES_TOPIC, micros, f"scores-{batch_id}")
+        if self.cacher is not None:
+            self.cacher.refresh(self.user_scores(), self.group_scores(), str(batch_id))
+
+    @staticmethod
+    def _group_round_sums(user_rows: DataFrame) -> DataFrame:
+        from scoreline.functions.numeric import exact_sum
+
+        return user_rows.groupBy("groupId", "roundId").agg(
+            exact_sum(F.col("roundScore"), scores.SCORE_DECIMALS).alias("scaled_sum")
         )
+
+    def _write_groups(self) -> None:
+        from scoreline.functions.numeric import from_fixed_point
+        from scoreline.operators.ranking import competition_rank
+
+        sums = self.spark.read.schema(GROUP_ROUND_SCHEMA).parquet(self.group_round_path)
+        totals = sums.groupBy("groupId").agg(F.sum("scaled_sum").alias("_g"))
+        scored = totals.select("groupId", from_fixed_point(F.col("_g"), scores.SCORE_DECIMALS).alias("groupScore"))
+        ranked = competition_rank(scored, "groupScore", [], "rank", scores.SCORE_DECIMALS)
+        ranked.select("groupId", "groupScore", "rank").write.mode("overwrite").parquet(self.groups_path)
