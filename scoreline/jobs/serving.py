@@ -55,7 +55,7 @@ def ranking_read_latency(spark: SparkSession, base_dir: str) -> DataFrame:
     read the stored ranking (keys and rank only), read the serving table.
 
     Each path runs ``READ_REPEATS`` times to completion (no rows are pulled
-    to the driver); the timings are summarised like the latency report, with
+    to Spark's driver process); the timings are summarised like the latency report, with
     the gain of each path over recomputing.
     """
     root, serving, views = _refresh_all(spark, base_dir, "ranking_read_latency")

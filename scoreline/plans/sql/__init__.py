@@ -1,6 +1,6 @@
-"""Reference SQL for the score views, written for an embedded SQL engine over
-the same tables registered under their own names. The test suite compares
-each view with its statement."""
+"""SQL statements of what the views and reports return, written for an
+embedded SQL engine (DuckDB dialect) over the same tables registered under
+their own names. The test suite compares each view with its statement."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return (_HERE / f"{name}.sql").read_text()
 
 

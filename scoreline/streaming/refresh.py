@@ -120,21 +120,6 @@ def state_tables(job) -> QuizTables:
     )
 
 
-class PipelineRefresh:
-    """Ingest hook: refresh scores (and the cache) from the current state after
-    every micro-batch; the end-to-end change-to-leaderboard path."""
-
-    def __init__(self, spark: SparkSession, root: str, with_cache: bool = True):
-        self.notices = NoticeLog(spark, f"{root.rstrip('/')}/notices")
-        self.scorer = ScoreRefresher(spark, f"{root.rstrip('/')}/scores", self.notices)
-        self.cacher = CacheRefresher(spark, f"{root.rstrip('/')}/serving", self.notices) if with_cache else None
-
-    def __call__(self, job, batch: DataFrame, batch_id: int) -> None:
-        views = self.scorer.refresh(state_tables(job), str(batch_id))
-        if self.cacher is not None:
-            self.cacher.refresh(views["user_scores"], views["group_scores"], str(batch_id))
-
-
 ROUND_SCORES_SCHEMA = T.StructType(
     [
         T.StructField("userId", T.LongType()),

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-import cdc_reference as ref
+import cdc_brute_force as ref
 from compare import normalize
 from conftest import sf_dir
 from scoreline.jobs import cdc

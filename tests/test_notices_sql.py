@@ -1,18 +1,18 @@
-"""Notice analytics against their reference SQL."""
+"""Notice analytics against the SQL of what they return."""
 
 import pytest
 
 from compare import assert_same_rows, duck_rows
 from conftest import sf_dir
 from scoreline.jobs import notices
-from scoreline.plans.sql import reference_sql
+from scoreline.plans.sql import expected_sql
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", ["stage_timings", "latency_summary", "ingest_volume_daily"])
-def test_matches_reference_sql(spark, dataset, name):
+def test_matches_expected_sql(spark, dataset, name):
     base = sf_dir(dataset)
-    cols, rows = duck_rows(base, reference_sql(name), ["notice_messages"])
+    cols, rows = duck_rows(base, expected_sql(name), ["notice_messages"])
     assert_same_rows(getattr(notices, name)(spark, base), cols, rows)
 
 

@@ -1,4 +1,4 @@
-"""Constraint report against its reference SQL; snapshot events against the rows."""
+"""Constraint report against the SQL of what it returns; snapshot events against the rows."""
 
 import json
 
@@ -8,7 +8,7 @@ import pytest
 from compare import assert_same_rows, duck_rows
 from conftest import sf_dir
 from scoreline.jobs import quality
-from scoreline.plans.sql import reference_sql
+from scoreline.plans.sql import expected_sql
 
 TABLES = ["quiz_groups", "quiz_users", "quiz_rounds", "quiz_activities", "quiz_answers"]
 
@@ -16,7 +16,7 @@ TABLES = ["quiz_groups", "quiz_users", "quiz_rounds", "quiz_activities", "quiz_a
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_constraint_check(spark, dataset):
     base = sf_dir(dataset)
-    cols, rows = duck_rows(base, reference_sql("constraint_check"), TABLES)
+    cols, rows = duck_rows(base, expected_sql("constraint_check"), TABLES)
     assert_same_rows(quality.constraint_check(spark, base), cols, rows)
 
 
