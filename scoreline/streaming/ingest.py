@@ -227,11 +227,12 @@ class IngestJob:
         path = self.layout.history(spec)
         rows = history_rows(valid, spec)
         if path_exists(self.spark, path):
-            dates = rows.select("ingest_date").distinct()
+            # The batch's dates (a few days; a long backfill, a few hundred)
+            # become a literal list, so only those history partitions are read.
+            dates = [r[0] for r in rows.select("ingest_date").distinct().collect()]
             earlier = (
                 self.read_history(spec)
-                .where(F.col("batch_id") != batch_id)
-                .join(dates, "ingest_date", "left_semi")
+                .where((F.col("batch_id") != batch_id) & F.col("ingest_date").isin(dates))
                 .select(*BROKER_COORDS)
             )
             rows = rows.join(earlier, BROKER_COORDS, "left_anti")
