@@ -82,7 +82,9 @@ def history_rows(parsed: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def position(df: DataFrame | None = None) -> Column:
+def position() -> Column:
+    """An event's log position as a struct; struct order compares field by
+    field with nulls lowest."""
     return F.struct(
         F.col("commit_lsn"), F.col("change_lsn"), F.col("event_serial_no"), F.col("timestamp"), F.col("offset")
     )
