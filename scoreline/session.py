@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,19 +68,53 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
+# Open scratch scopes of the current thread (a foreachBatch call runs its
+# hooks in one thread; copies made on other threads are simply kept).
+_LOCAL = threading.local()
+
+
+def _scopes() -> list[list[str]]:
+    if not hasattr(_LOCAL, "scopes"):
+        _LOCAL.scopes = []
+    return _LOCAL.scopes
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and continue from the copy.
 
     Used where a plan is read twice (a count and a join back); without it the
     whole upstream plan would run twice. The copy is reliable: losing an
-    executor does not lose it.
+    executor does not lose it. Inside ``scratch_scope`` the copy is removed
+    when the scope ends.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark).rstrip('/')}/materialized/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    scopes = _scopes()
+    if scopes:
+        scopes[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession):
+    """Remove, on exit, the copies ``materialize`` made inside the scope.
+
+    For work whose results are fully written before the scope ends (one
+    streaming micro-batch); nothing read lazily from those copies may escape.
+    """
+    made: list[str] = []
+    _scopes().append(made)
+    try:
+        yield
+    finally:
+        _scopes().remove(made)
+        from scoreline.sinks.files import remove_own_folder
+
+        for path in made:
+            remove_own_folder(spark, path)
+
+
 def ensure_utc(spark: SparkSession) -> None:
     """All times in this package are UTC; pin the session zone."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

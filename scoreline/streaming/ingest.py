@@ -42,6 +42,7 @@ from scoreline.plans.cdc import (
     live_rows,
     state_rows,
 )
+from scoreline.session import scratch_scope
 from scoreline.sinks.files import path_exists, remove_own_folder
 from scoreline.sinks.keyed import KeyedTable
 from scoreline.specs import QUIZ_TABLES, TableSpec
@@ -169,8 +170,11 @@ class IngestJob:
             with ThreadPoolExecutor(max_workers=len(self.tables)) as pool:
                 counts = list(pool.map(lambda spec: self._ingest_table(spec, parsed[spec.name], batch_id), self.tables))
             self._write_notices(counts, batch_id)
-            for hook in self.after_batch:
-                hook(self, batch, batch_id)
+            # Hooks write their results before returning, so the scratch
+            # copies they checkpoint can go when the batch is done.
+            with scratch_scope(self.spark):
+                for hook in self.after_batch:
+                    hook(self, batch, batch_id)
         finally:
             for p in parsed.values():
                 p.unpersist()
