@@ -54,7 +54,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; jobs need a folder shared by all executors"
             )
         root = tempfile.mkdtemp(prefix="scoreline-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     return root
 
