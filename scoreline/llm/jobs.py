@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreline.llm import exact_dedup, language, mixing, near_dedup, neighbours, packing, quality, token_files
+from scoreline.llm import exact_dedup, language, mixing, near_dedup, neighbours, packing, quality, repeats, text_scores, token_files
 from scoreline.llm.tokens import vocabulary_path
 from scoreline.session import new_run_dir
 
@@ -63,3 +63,13 @@ def languages(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 3) == 1
     model = language.train(docs, ~held_out)
     return language.predict(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def cut_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the passages of earlier ones."""
+    return repeats.cut_repeats(table(spark, base_dir, "documents")).drop("kept")
+
+
+def text_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probability of every document under a model learned from six sevenths of them."""
+    return text_scores.scores(table(spark, base_dir, "documents"))
