@@ -149,9 +149,11 @@ def find_copies(docs: DataFrame, snapshots: int = 2) -> DataFrame:
     members = rows.join(repeated, ["bucket", "digest"]).select(key.alias("id_key"), "digest").distinct()
     texts = docs.select(key.alias("id_key"), folded(F.col("text")).alias("text")).join(members, "id_key").where(F.unhex(F.sha2("text", 256)) == F.col("digest"))
     differing = texts.groupBy("digest").agg((F.min("text") != F.max("text")).alias("differs")).where("differs")
+    # Written first, so that the join below is between two plain tables, whose
+    # large groups Spark can split.
+    groups = materialize(groups.drop("bucket").join(differing, "digest", "left"))
     return (
-        rows.join(groups.drop("bucket"), "digest")
-        .join(differing, "digest", "left")
+        rows.join(groups, "digest")
         .select(
             "doc_id",
             F.when(F.col("differs"), F.col("doc_id")).otherwise(F.col("keep.doc_id")).alias("keep_id"),
