@@ -2,7 +2,7 @@
 
 A change message's value is JSON ``{"payload": {"before", "after", "source",
 "transaction", "op", "ts_ms"}}``. We parse it once with ``from_json`` and a
-declared schema per table; malformed text is caught in a corrupt-record column
+declared schema per table, which takes every value as text; malformed text is caught in a corrupt-record column
 instead of turning into a row of nulls.
 
 Validity: a non-null value is valid when it is JSON with a ``payload`` object
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scoreline.functions.coerce import coerce_double, coerce_integer
 from scoreline.specs import CHANGE_TOPIC_PREFIX, TableSpec
 
 VALID_OPS = ("r", "c", "u", "d")
@@ -27,7 +28,7 @@ SOURCE_SCHEMA = T.StructType(
         T.StructField("version", T.StringType()),
         T.StructField("connector", T.StringType()),
         T.StructField("name", T.StringType()),
-        T.StructField("ts_ms", T.LongType()),
+        T.StructField("ts_ms", T.StringType()),
         T.StructField("snapshot", T.StringType()),
         T.StructField("db", T.StringType()),
         T.StructField("sequence", T.StringType()),
@@ -35,14 +36,14 @@ SOURCE_SCHEMA = T.StructType(
         T.StructField("table", T.StringType()),
         T.StructField("change_lsn", T.StringType()),
         T.StructField("commit_lsn", T.StringType()),
-        T.StructField("event_serial_no", T.LongType()),
+        T.StructField("event_serial_no", T.StringType()),
     ]
 )
 TRANSACTION_SCHEMA = T.StructType(
     [
         T.StructField("id", T.StringType()),
-        T.StructField("total_order", T.LongType()),
-        T.StructField("data_collection_order", T.LongType()),
+        T.StructField("total_order", T.StringType()),
+        T.StructField("data_collection_order", T.StringType()),
     ]
 )
 
@@ -56,7 +57,7 @@ def envelope_schema(spec: TableSpec) -> T.StructType:
             T.StructField("source", SOURCE_SCHEMA),
             T.StructField("transaction", TRANSACTION_SCHEMA),
             T.StructField("op", T.StringType()),
-            T.StructField("ts_ms", T.LongType()),
+            T.StructField("ts_ms", T.StringType()),
         ]
     )
     return T.StructType([T.StructField("payload", payload), T.StructField(CORRUPT, T.StringType())])
@@ -91,7 +92,7 @@ def parse_envelopes(messages: DataFrame, spec: TableSpec) -> DataFrame:
     # A corrupt flag can also come from a well-formed document whose fields do
     # not fit the schema; only text that is not JSON at all is bad_json.
     not_json = is_corrupt & F.get_json_object(F.col("value_text"), "$").isNull()
-    payload_ok = F.col("env.payload").isNotNull() & F.col("env.payload.op").isin(*VALID_OPS)
+    payload_ok = F.coalesce(F.col("env.payload.op").isin(*VALID_OPS), F.lit(False))
     reason = (
         F.when(F.col("value").isNull(), F.lit(None).cast("string"))
         .when(not_json, F.lit("bad_json"))
@@ -107,11 +108,16 @@ def epoch_millis_to_timestamp(col: Column) -> Column:
 
 
 def typed_image(image: Column, spec: TableSpec) -> Column:
-    """A wire row image with epoch-millisecond columns converted to timestamps."""
+    """A wire row image with each value in its column's type; numbers may come as text.
+    Epoch milliseconds become timestamps."""
     fields = []
     for f in spec.schema.fields:
         value = image.getField(f.name)
         if f.name in spec.epoch_millis_columns:
-            value = epoch_millis_to_timestamp(value)
-        fields.append(value.cast(f.dataType).alias(f.name))
+            value = epoch_millis_to_timestamp(coerce_integer(value))
+        elif isinstance(f.dataType, T.LongType):
+            value = coerce_integer(value)
+        elif isinstance(f.dataType, T.DoubleType):
+            value = coerce_double(value)
+        fields.append(value.alias(f.name))
     return F.when(image.isNotNull(), F.struct(*fields))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import StreamingQueryException
 
+from scoreline.functions.coerce import coerce_integer
 from scoreline.functions.envelope import decode, parse_envelopes, table_of_topic
 from scoreline.plans.cdc import history_schema, state_from_history
 from scoreline.session import new_run_dir
@@ -86,7 +87,7 @@ def cdc_ingest_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total of the row-count notices the ingest job published, per table."""
     job = run_ingest(spark, base_dir, job="cdc_ingest_notices")
     notices = job.read_notices().where(F.col("topic").startswith("ingest."))
-    return notices.groupBy(F.substring(F.col("topic"), len("ingest.") + 1, 1 << 20).alias("table_name")).agg(
+    return notices.groupBy(F.substring_index("topic", ".", -1).alias("table_name")).agg(
         F.sum(F.col("value").cast("long")).alias("notices_total")
     )
 
@@ -116,8 +117,9 @@ def ingest_with_restarts(
         try:
             job.run(source)
             break
-        except StreamingQueryException:
-            continue
+        except StreamingQueryException as stopped:
+            if IngestInterrupted.__name__ not in str(stopped):
+                raise
     job.after_history = None
     job.run(read_broker_stream(spark, landing, max_files_per_trigger=1))
     return job
@@ -133,7 +135,7 @@ def cdc_ingest_resume(spark: SparkSession, base_dir: str) -> DataFrame:
 def _as_of(spark: SparkSession, base_dir: str, spec: TableSpec, as_of: str) -> DataFrame:
     job = run_ingest(spark, base_dir, tables=(spec,), job=f"{spec.name}_as_of")
     history = spark.read.schema(history_schema(spec)).parquet(job.layout.history(spec))
-    return state_from_history(history.where(F.col("timestamp") < F.lit(as_of).cast("timestamp")), spec)
+    return state_from_history(history.where((F.col("timestamp") < F.lit(as_of).cast("timestamp")) & (F.col("ingest_date") <= F.lit(as_of).cast("date"))), spec)
 
 
 def answers_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -156,7 +158,7 @@ def change_capture_lag(spark: SparkSession, base_dir: str) -> DataFrame:
         parsed = parse_envelopes(decoded.where(table_of_topic(F.col("topic")) == spec.name), spec)
         rows = parsed.where(F.col("value").isNotNull() & F.col("reject_reason").isNull()).select(
             F.lit(spec.name).alias("table_name"),
-            (F.unix_millis("timestamp") - F.col("env.payload.source.ts_ms")).alias("lag_ms"),
+            (F.unix_millis("timestamp") - coerce_integer(F.col("env.payload.source.ts_ms"))).alias("lag_ms"),
         )
         valid = rows if valid is None else valid.unionByName(rows)
     return valid.groupBy("table_name").agg(

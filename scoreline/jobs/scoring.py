@@ -22,14 +22,14 @@ LEADERBOARD_TOP_N = 100
 RESULT_MERGE_CUTOFF = "2026-06-01 00:00:00"
 
 
-def stored_leaderboard(spark: SparkSession, tables: QuizTables, root: str, token: str = "0") -> dict[str, DataFrame]:
+def stored_leaderboard(spark: SparkSession, tables: QuizTables, root: str) -> dict[str, DataFrame]:
     """Compute and store the four views in dependency order; each view is read
     back from storage before the next one is built on it."""
     store = ScoreStore(spark, root)
-    acts = store.merge_view("activity_scores", scores.activity_scores(tables.answers, tables.activities), token)
-    rounds = store.merge_view("round_scores", scores.round_scores(acts, tables.rounds), token)
-    users = store.merge_view("user_scores", scores.user_scores(rounds, tables.users, tables.groups), token)
-    groups = store.merge_view("group_scores", scores.group_scores(users), token)
+    acts = store.merge_view("activity_scores", scores.activity_scores(tables.answers, tables.activities))
+    rounds = store.merge_view("round_scores", scores.round_scores(acts, tables.rounds))
+    users = store.merge_view("user_scores", scores.user_scores(rounds, tables.users, tables.groups))
+    groups = store.merge_view("group_scores", scores.group_scores(users))
     return {"activity_scores": acts, "round_scores": rounds, "user_scores": users, "group_scores": groups}
 
 
@@ -37,7 +37,7 @@ def activity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weighted best attempt per user and answered activity, stored by key."""
     tables = QuizTables.from_dir(spark, base_dir)
     store = ScoreStore(spark, new_run_dir(spark, "activity_scores"))
-    return store.merge_view("activity_scores", scores.activity_scores(tables.answers, tables.activities), "0")
+    return store.merge_view("activity_scores", scores.activity_scores(tables.answers, tables.activities))
 
 
 def round_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def round_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     tables = QuizTables.from_dir(spark, base_dir)
     store = ScoreStore(spark, new_run_dir(spark, "round_scores"))
     acts = scores.activity_scores(tables.answers, tables.activities)
-    return store.merge_view("round_scores", scores.round_scores(acts, tables.rounds), "0")
+    return store.merge_view("round_scores", scores.round_scores(acts, tables.rounds))
 
 
 def user_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -131,7 +131,7 @@ def result_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     new = scores.round_scores(scores.activity_scores(after, t.activities), t.rounds)
     store = ScoreStore(spark, new_run_dir(spark, "result_merge"))
     store.replace_view("round_scores", stored)
-    return store.merge_view("round_scores", new, "merge-1")
+    return store.merge_view("round_scores", new)
 
 
 def approx_round_score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:

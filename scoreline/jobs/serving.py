@@ -13,7 +13,7 @@ from scoreline.session import new_run_dir
 from scoreline.sinks.notices import NoticeLog
 from scoreline.sinks.serving import ServingTable
 from scoreline.sources.tables import QuizTables, read_broker_stream, table_path
-from scoreline.streaming.refresh import CacheRefresher, ScoreRefresher, ScoreRefreshJob
+from scoreline.streaming.refresh import USER_COLUMNS, USER_SCORES_SCHEMA, CacheRefresher, ScoreRefresher, ScoreRefreshJob
 
 NOTICE_DUMP = "notice_messages"
 USER_PREFIX = "userScores:"
@@ -44,7 +44,7 @@ def score_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     root = new_run_dir(spark, "score_refresh")
     job = ScoreRefreshJob(spark, root, lambda: QuizTables.from_dir(spark, base_dir))
     job.run(read_broker_stream(spark, table_path(base_dir, NOTICE_DUMP)))
-    return job.scorer.store.read_view("user_scores")
+    return job.scorer.store.table("user_scores").read(USER_SCORES_SCHEMA).select(*USER_COLUMNS)
 
 
 READ_REPEATS = 5

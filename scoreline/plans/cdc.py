@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scoreline.functions.coerce import coerce_integer
 from scoreline.functions.envelope import typed_image
 from scoreline.specs import TableSpec
 
@@ -71,8 +72,8 @@ def history_rows(parsed: DataFrame, spec: TableSpec) -> DataFrame:
         op.alias("op"),
         source.getField("commit_lsn").alias("commit_lsn"),
         source.getField("change_lsn").alias("change_lsn"),
-        source.getField("event_serial_no").alias("event_serial_no"),
-        source.getField("ts_ms").alias("source_ts_ms"),
+        coerce_integer(source.getField("event_serial_no")).alias("event_serial_no"),
+        coerce_integer(source.getField("ts_ms")).alias("source_ts_ms"),
         "topic",
         "partition",
         "offset",

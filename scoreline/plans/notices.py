@@ -22,7 +22,7 @@ def whole_number(text: Column) -> Column:
     """Text with surrounding white space removed, as a long; null when it is
     empty or not a whole number."""
     stripped = F.regexp_replace(text, r"^\s+|\s+$", "")
-    return F.when(stripped.rlike(r"^[+-]?[0-9]{1,18}$"), stripped.cast("long"))
+    return F.when(stripped.rlike(r"^[+-]?[0-9]+$"), stripped.try_cast("long"))
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:

@@ -27,9 +27,9 @@ JSON_KEEP_NULLS = {"ignoreNullFields": "false"}
 
 def decimal_text(col: Column) -> Column:
     """A number as plain decimal text (no exponent, no trailing zeros)."""
-    fixed = F.format_string("%.12f", col.cast("double"))
-    trimmed = F.regexp_replace(F.regexp_replace(fixed, "0+$", ""), "\\.$", "")
-    return F.when(col.isNotNull(), trimmed)
+    text = col.cast("double").cast("string")
+    plain = F.when(text.contains("E"), text.cast("decimal(38,18)").cast("string")).otherwise(text)
+    return F.regexp_replace(plain, r"\.?0+$", "")
 
 
 def integer_text(col: Column) -> Column:

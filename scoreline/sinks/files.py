@@ -6,6 +6,8 @@ machine-local path handling leaks into the jobs.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -21,11 +23,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` finished (its _SUCCESS marker exists)."""
-    return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
-
-
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder this process created earlier in the same run (staging only)."""
     fs, hpath = _fs_and_path(spark, path)
@@ -33,11 +30,33 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    fs, hpath = _fs_and_path(spark, path)
-    out = fs.create(hpath, True)
+def write_whole(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that appears whole or not at all."""
+    fs, target = _fs_and_path(spark, path)
+    _, draft = _fs_and_path(spark, f"{target.getParent()}/.{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    if not fs.rename(draft, target):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, hpath = _fs_and_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, hidden ones left out; none if there is no folder."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return [name for name in names if not name.startswith((".", "_"))]
 
 
 def path_is_file(spark: SparkSession, path: str) -> bool:

@@ -1,120 +1,74 @@
-"""Keyed tables on plain Parquet: upsert and merge by rewriting touched buckets.
-
-Parquet has no MERGE, and rewriting a whole table per micro-batch does not
-scale. A ``KeyedTable`` hash-partitions its rows into ``buckets`` folders by
-key (``_bucket=<n>``). A merge:
-
-1. finds the buckets its new rows fall in (at most ``buckets`` values);
-2. reads only those buckets (partition pruning) and combines old and new rows;
-3. writes the combined rows to a staging folder named by a caller token
-   (a micro-batch id), then overwrites just those buckets from the staged
-   copy with dynamic partition overwrite.
-
-Because the staged copy is complete before any bucket is replaced, a job that
-dies during step 3 is finished by re-running the same token: the staged rows
-are reused instead of re-reading half-replaced buckets. Combine functions used
-with streams are idempotent (re-applying a batch changes nothing), so a replay
-of a whole batch is also safe. Rows are never removed from a bucket by a merge;
-deletes are kept as tombstone rows with their log position, so a late, older
-event cannot revive a deleted key.
+"""Keyed tables on plain Parquet: changes are appended, and combined on reading.
+
+A table is a folder of immutable parts and a log. A merge writes its rows as
+one new part and then publishes the new list of parts as the next log entry,
+which appears whole or not at all. Readers take the newest entry. A job that dies at
+any moment leaves the table as it was, with at most an unlisted part; running
+it again adds the same rows, which changes nothing. Reading combines the listed
+parts, oldest first. When there are many, a merge writes them as one.
+
+Parts that are no longer listed stay in the folder, since readers may still use
+them. One job at a time writes to a table.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scoreline.sinks.files import is_complete, path_exists, remove_own_folder
+from scoreline.sinks.files import list_names, read_text, write_whole
 
-BUCKET = "_bucket"
+MOST_PARTS = 8
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], buckets: int = 16):
+    """``combine(older, newer)`` gives the rows that two parts stand for together."""
+
+    def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame, DataFrame], DataFrame]):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.key = list(key)
-        self.buckets = buckets
+        self.combine = combine
+
+    def _log(self) -> list[str]:
+        return sorted(list_names(self.spark, f"{self.path}/log"))
 
-    def bucket_of(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
+    def parts(self) -> list[str]:
+        entries = self._log()
+        return read_text(self.spark, f"{self.path}/log/{entries[-1]}").split() if entries else []
 
-    def exists(self) -> bool:
-        return path_exists(self.spark, self.path) and is_complete(self.spark, self.path)
+    def _publish(self, parts: list[str]) -> None:
+        entries = self._log()
+        number = int(entries[-1]) + 1 if entries else 0
+        write_whole(self.spark, f"{self.path}/log/{number:010d}", "\n".join(parts))
 
-    def read(self, schema: T.StructType | None = None) -> DataFrame:
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())]))
-        return reader.parquet(self.path).drop(BUCKET)
+    def _write(self, rows: DataFrame) -> str:
+        part = f"part-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{part}")
+        return part
 
-    def _read_buckets(self, buckets: list[int], schema: T.StructType) -> DataFrame:
-        full = T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])
-        return self.spark.read.schema(full).parquet(self.path).where(F.col(BUCKET).isin(buckets)).drop(BUCKET)
+    def _combined(self, parts: list[str], schema: T.StructType) -> DataFrame:
+        return reduce(self.combine, [self.spark.read.schema(schema).parquet(f"{self.path}/{part}") for part in parts])
 
-    def _bucketed(self, df: DataFrame) -> DataFrame:
-        # Rebalance on the bucket: about one file per bucket, big buckets split.
-        return df.withColumn(BUCKET, self.bucket_of()).hint("rebalance", BUCKET)
+    def read(self, schema: T.StructType) -> DataFrame:
+        """The table's rows; none if nothing was ever stored."""
+        parts = self.parts()
+        return self._combined(parts, schema) if parts else self.spark.createDataFrame([], schema)
 
-    def overwrite(self, df: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        (
-            self._bucketed(df)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
-
-    def merge(
-        self,
-        updates: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        token: str,
-    ) -> None:
-        """Combine ``updates`` with the stored rows of the buckets they touch.
-
-        ``combine(old_rows, new_rows)`` returns the full new content of the
-        touched buckets; both inputs have the table's columns.
-        """
-        if not path_exists(self.spark, self.path):
-            # A new table has no stored rows that a failed write could lose.
-            self.overwrite(combine(updates.limit(0), updates))
-            return
-        staging = f"{self.path}/_staging/{token}"
-        staged_here = not is_complete(self.spark, staging)
-        if staged_here:
-            bucketed = updates.withColumn(BUCKET, self.bucket_of())
-            if not self.exists():
-                merged = combine(updates.limit(0), updates)
-            else:
-                touched = [r[0] for r in bucketed.select(BUCKET).distinct().collect()]
-                if not touched:
-                    return
-                merged = combine(self._read_buckets(touched, updates.schema), updates)
-            (
-                self._bucketed(merged)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "static")
-                .partitionBy(BUCKET)
-                .parquet(staging)
-            )
-        staged_schema = T.StructType(updates.schema.fields + [T.StructField(BUCKET, T.IntegerType())])
-        staged = self.spark.read.schema(staged_schema).parquet(staging)
-        if not path_exists(self.spark, self.path):
-            staged.write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
-        else:
-            (
-                staged.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(BUCKET)
-                .parquet(self.path)
-            )
-        if staged_here:
-            remove_own_folder(self.spark, staging)
+        self._publish([self._write(rows)])
+
+    def merge(self, updates: DataFrame) -> None:
+        """Add rows, which ``combine`` sets against the stored ones."""
+        parts = [*self.parts(), self._write(updates)]
+        if len(parts) > MOST_PARTS:
+            parts = [self._write(self._combined(parts, updates.schema))]
+        self._publish(parts)
 
 
 def replace_matching(key: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:

@@ -33,23 +33,19 @@ class ScoreStore:
     the new result, removing rows it no longer produces.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
 
     def table(self, view: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/{view}", SCORE_KEYS[view], self.buckets)
+        return KeyedTable(self.spark, f"{self.root}/{view}", replace_matching(SCORE_KEYS[view]))
 
-    def merge_view(self, view: str, df: DataFrame, token: str) -> DataFrame:
+    def merge_view(self, view: str, df: DataFrame) -> DataFrame:
         table = self.table(view)
-        table.merge(df, replace_matching(SCORE_KEYS[view]), token)
+        table.merge(df)
         return table.read(df.schema)
 
     def replace_view(self, view: str, df: DataFrame) -> DataFrame:
         table = self.table(view)
         table.overwrite(df)
         return table.read(df.schema)
-
-    def read_view(self, view: str) -> DataFrame:
-        return self.table(view).read()

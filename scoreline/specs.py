@@ -29,12 +29,8 @@ class TableSpec:
         return self.key if self.key else tuple(self.columns)
 
     def wire_schema(self) -> T.StructType:
-        """Row image as it appears inside a change envelope."""
-        fields = []
-        for f in self.schema.fields:
-            dtype = T.LongType() if f.name in self.epoch_millis_columns else f.dataType
-            fields.append(T.StructField(f.name, dtype, True))
-        return T.StructType(fields)
+        """Row image as it appears inside a change envelope, each value still as text."""
+        return T.StructType([T.StructField(f.name, T.StringType(), True) for f in self.schema.fields])
 
 
 def _schema(*cols: tuple[str, T.DataType]) -> T.StructType:

@@ -7,7 +7,7 @@ which writes, in order:
 1. rejects  - messages that are not valid envelopes, with their text;
 2. history  - one folder per table, partitioned by ``ingest_date`` (UTC date of
               broker time) and ``batch_id``;
-3. state    - one keyed, bucketed table per table (see ``KeyedTable``);
+3. state    - one keyed table per table (see ``KeyedTable``);
 4. notices  - one row-count notice per table, partitioned by ``batch_id``.
 
 Every write is idempotent per batch id: history, rejects and notices replace
@@ -40,6 +40,7 @@ from scoreline.plans.cdc import (
     history_rows,
     history_schema,
     live_rows,
+    reduce_state,
     state_rows,
 )
 from scoreline.session import scratch_scope
@@ -114,7 +115,6 @@ class IngestJob:
     spark: SparkSession
     layout: IngestLayout
     tables: Sequence[TableSpec] = QUIZ_TABLES
-    buckets: int = 16
     topic_prefix: str = "qz.quizdb.dbo."
     after_batch: list[Callable[["IngestJob", DataFrame, int], None]] = field(default_factory=list)
     # Called after each table's history write; the recovery drill uses it to
@@ -123,7 +123,7 @@ class IngestJob:
 
     # ---------- storage handles ----------
     def state_table(self, spec: TableSpec) -> KeyedTable:
-        return KeyedTable(self.spark, self.layout.state(spec), spec.identity, self.buckets)
+        return KeyedTable(self.spark, self.layout.state(spec), combine_state(spec))
 
     def read_history(self, spec: TableSpec) -> DataFrame:
         path = self.layout.history(spec)
@@ -133,10 +133,7 @@ class IngestJob:
 
     def read_state(self, spec: TableSpec) -> DataFrame:
         """All state rows of a table, tombstones included."""
-        table = self.state_table(spec)
-        if not path_exists(self.spark, table.path):
-            return self.spark.createDataFrame([], state_schema(spec))
-        return table.read(state_schema(spec))
+        return self.state_table(spec).read(state_schema(spec))
 
     def current(self, spec: TableSpec) -> DataFrame:
         """The table's current rows."""
@@ -187,7 +184,7 @@ class IngestJob:
         history = self._write_history(spec, valid, batch_id)
         if self.after_history is not None:
             self.after_history(self, spec, batch_id)
-        self.state_table(spec).merge(state_rows(history, spec), combine_state(spec), token=f"batch-{batch_id}")
+        self.state_table(spec).merge(reduce_state(state_rows(history, spec), spec))
         return history.groupBy().count().select(F.lit(spec.name).alias("table_name"), "count")
 
     def _write_rejects(self, parsed: list[DataFrame], batch_id: int) -> None:

@@ -33,6 +33,7 @@ from scoreline.plans.serving import GROUP_NAMESPACE, USER_NAMESPACE, group_hashe
 from scoreline.sinks.files import path_exists
 from scoreline.sinks.notices import CACHE_TOPIC, SCORES_TOPIC, NoticeLog
 from scoreline.sinks.serving import ServingTable
+from scoreline.session import scratch_scope
 from scoreline.sinks.stored import ScoreStore
 from scoreline.sources.tables import QuizTables
 from scoreline.specs import ACTIVITIES, ANSWERS, ROUNDS
@@ -91,9 +92,10 @@ class ScoreRefreshJob:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if batch.where(F.col("topic").isin(*INGEST_NOTICE_TOPICS)).isEmpty():
             return
-        views = self.scorer.refresh(self.tables(), str(batch_id))
-        if self.cacher is not None:
-            self.cacher.refresh(views["user_scores"], views["group_scores"], str(batch_id))
+        with scratch_scope(self.spark):  # views and hashes are stored by the end
+            views = self.scorer.refresh(self.tables(), str(batch_id))
+            if self.cacher is not None:
+                self.cacher.refresh(views["user_scores"], views["group_scores"], str(batch_id))
 
     def start(self, notice_stream: DataFrame, available_now: bool = True) -> StreamingQuery:
         writer = notice_stream.writeStream.foreachBatch(self.process).option(
