@@ -34,6 +34,7 @@ from scoreline.sinks.files import path_exists
 from scoreline.sinks.notices import CACHE_TOPIC, SCORES_TOPIC, NoticeLog
 from scoreline.sinks.serving import ServingTable
 from scoreline.session import scratch_scope
+from scoreline.sinks.keyed import KeyedTable, replace_matching
 from scoreline.sinks.stored import ScoreStore
 from scoreline.sources.tables import QuizTables
 from scoreline.specs import ACTIVITIES, ANSWERS, ROUNDS
@@ -133,13 +134,17 @@ ROUND_SCORES_SCHEMA = T.StructType(
 )
 
 
+PLACES_SCHEMA = T.StructType([T.StructField("activityId", T.LongType()), T.StructField("roundId", T.LongType())])
+
+
 class IncrementalRoundScores:
     """Ingest hook keeping ``<path>`` (partitioned by roundId) equal to
     round_scores over the current state after every micro-batch.
 
-    A batch touches the rounds named by its rounds events, by the before and
-    after images of its activities events, and by the rounds of the activities
-    its answers events name. Only those rounds are recomputed (every user of a
+    A batch touches the rounds named by its rounds events and its activities
+    events, the rounds of the activities its answers events name, and both rounds
+    of every activity that isn't where it was at the last update. Where that was is
+    stored beside the scores, since events needn't tell it. Only those rounds are recomputed (every user of a
     round is needed, because ranks are relative) and only their partitions are
     replaced; a touched round left without rows gets an empty partition.
     """
@@ -147,6 +152,7 @@ class IncrementalRoundScores:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.places = KeyedTable(spark, f"{self.path}-activities", replace_matching(["activityId"]))
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(ROUND_SCORES_SCHEMA).parquet(self.path).select(
@@ -165,7 +171,10 @@ class IncrementalRoundScores:
             answers.select(F.col("before.activityId").alias("activityId"))
         )
         answer_rounds = answer_acts.join(activities_now.select("activityId", "roundId"), "activityId").select("roundId")
-        touched = rounds.unionByName(act_rounds).unionByName(answer_rounds).where(F.col("roundId").isNotNull())
+        was = self.places.read(PLACES_SCHEMA).withColumnRenamed("roundId", "was")
+        moved = was.join(activities_now.select("activityId", "roundId"), "activityId", "full").where(~F.col("was").eqNullSafe(F.col("roundId")))
+        moved_rounds = moved.select("roundId").unionByName(moved.select(F.col("was").alias("roundId")))
+        touched = rounds.unionByName(act_rounds).unionByName(answer_rounds).unionByName(moved_rounds).where(F.col("roundId").isNotNull())
         # Bounded by the number of rounds, a small dimension.
         return sorted({r[0] for r in touched.distinct().collect()})
 
@@ -175,6 +184,7 @@ class IncrementalRoundScores:
         if not path_exists(self.spark, self.path):
             full = scores.round_scores(scores.activity_scores(tables.answers, tables.activities), tables.rounds)
             write_by_round(self.spark, full, self.path, ROUND_SCORES_SCHEMA, None)
+            self._remember(tables)
             return None
         touched = self._touched_rounds(job, batch_id, tables.activities)
         if touched:
@@ -183,8 +193,13 @@ class IncrementalRoundScores:
             rounds = tables.rounds.where(F.col("roundId").isin(touched))
             fresh = scores.round_scores(scores.activity_scores(answers, acts), rounds)
             write_by_round(self.spark, fresh, self.path, ROUND_SCORES_SCHEMA, touched)
+            self._remember(tables)
         return touched
 
+    def _remember(self, tables: QuizTables) -> None:
+        """Store each activity's round, after the scores: a batch that is redone finds the same moves."""
+        self.places.overwrite(tables.activities.select("activityId", "roundId"))
+
     def __call__(self, job, batch: DataFrame, batch_id: int) -> None:
         self.update(job, batch_id, state_tables(job))
 
