@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LENGTH = 50
@@ -155,7 +155,7 @@ def _emit_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _emit_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for n in range(len(batch)):
+        for n in np.flatnonzero(batch["anchors"].is_valid().to_numpy(zero_copy_only=False)).tolist():
             data = np.frombuffer(batch["text"][n].as_py().encode("utf-8", "replace"), "u1")
             shared = np.sort(batch["anchors"][n].values.to_numpy())
             anchor = anchors(data)
@@ -226,16 +226,18 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     Every byte inside a string of LENGTH bytes that also starts in an earlier
     document goes; strings are taken from the whole input. A null text counts as empty. Documents
     without ``doc_id`` have no place in the order and stay whole; rows that share
-    a ``doc_id`` don't cut each other. Other columns are left out.
+    a ``doc_id`` don't cut each other, and are told apart by a hash of their text. Other columns are left out.
     """
     text = F.coalesce("text", F.lit(""))
-    docs = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64("doc_id", text).alias("row_key"))
-    key = "doc_id long, row_key long"
+    docs = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.pmod(F.xxhash64(text), F.lit(1 << 15)).cast("short").alias("row_key"))
+    key = "doc_id long, row_key short"
     met = docs.where("doc_id IS NOT NULL").mapInArrow(_emit_anchors, f"anchor long, {key}")
-    shared = met.groupBy("anchor").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most").select("anchor")
-    of_doc = met.join(shared, "anchor").groupBy("doc_id", "row_key").agg(F.collect_set("anchor").alias("anchors"))
+    same = Window.partitionBy("anchor")
+    shared = met.withColumns({"least": F.min("doc_id").over(same), "most": F.max("doc_id").over(same)}).where("least < most")
+    of_doc = shared.groupBy("doc_id", "row_key").agg(F.collect_set("anchor").alias("anchors"))
+    # Both joins read the documents in the same way, so texts move once.
     spans = (
-        docs.join(of_doc, ["doc_id", "row_key"])
+        docs.join(of_doc, ["doc_id", "row_key"], "left")
         .select("doc_id", "row_key", "text", "anchors")
         .mapInArrow(_emit_stretches, f"anchor long, {key}, start long, piece binary")
         .repartition("anchor")
