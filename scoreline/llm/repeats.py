@@ -1,11 +1,14 @@
 """Removing passages that an earlier document already has.
 
 A suffix array that is built where texts can agree: a repeat is a string of
-``LENGTH`` bytes, and equal strings hold the same least hash of their 20-byte
+``LENGTH`` bytes, and equal strings hold the same least hash of their 16-byte
 grams. That hash, the anchor, brings them together. Anchors met in one document only are
 left out first; the stretches of text around the others are then sorted by suffix,
 deep-shallow: by multikey sorting on 8-byte keys down to a fixed depth, and by
 blind tries below it, where few suffixes with long common prefixes remain.
+
+Documents that are whole copies of an earlier one are settled first by their
+digests: they go altogether, and hold no string that the earlier one lacks.
 """
 
 from __future__ import annotations
@@ -15,11 +18,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scoreline.session import materialize
+
 LENGTH = 50
-GRAM = 20
+GRAM = 16
 SHALLOW = 32
 STRETCHES_AT_ONCE = 20_000
 
@@ -33,12 +39,15 @@ def eights(data: np.ndarray) -> np.ndarray:
 
 
 def anchors(data: np.ndarray) -> np.ndarray:
-    """The anchor of each string of LENGTH bytes: the least hash of its grams."""
+    """The anchor of each string of LENGTH bytes: the least hash of its grams.
+
+    Hashes have 48 bits, above 16 zeros, which take little room when rows move.
+    """
     key = eights(data)
     n = len(data) - GRAM + 1
-    h = key[:n] * np.uint64(0x9E3779B97F4A7C15) ^ key[8 : 8 + n] * np.uint64(0xC2B2AE3D27D4EB4F) ^ (key[12 : 12 + n] * np.uint64(0x165667B19E3779F9) >> np.uint64(7))
-    h = (h ^ (h >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
-    for step in (1, 2, 4, 8, 15):  # minima over 2, 4, 8, 16 and 31 grams
+    h = key[:n] * np.uint64(0x9E3779B97F4A7C15) ^ key[8 : 8 + n] * np.uint64(0xC2B2AE3D27D4EB4F)
+    h = (h ^ (h >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93) & np.uint64(0xFFFFFFFFFFFF0000)
+    for step in (1, 2, 4, 8, 16, 3):  # minima over 2, 4, 8, 16, 32 and 35 grams
         h = np.minimum(h[:-step], h[step:])
     return h.view("i8")
 
@@ -143,6 +152,7 @@ def repeated(pieces: list[bytes], doc: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _emit_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        batch = batch.filter(pa.compute.and_(batch["doc_id"].is_valid(), batch["size"].is_null()))
         found = []
         for text in batch["text"].to_pylist():
             data = np.frombuffer(text.encode("utf-8", "replace"), "u1")
@@ -220,6 +230,15 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))], ["doc_id", *names])
 
 
+def whole_copies(docs: DataFrame) -> DataFrame:
+    """Documents of at least LENGTH bytes whose whole text an earlier one has: doc_id, row_key, size."""
+    rows = docs.select("doc_id", "row_key", F.octet_length("text").cast("long").alias("size"), F.unhex(F.sha2("text", 256)).alias("digest"))
+    rows = materialize(rows.where(F.col("doc_id").isNotNull() & (F.col("size") >= LENGTH)))
+    # Written first, so that the join is between plain tables and a large group can be split.
+    groups = materialize(rows.groupBy("digest").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest"))
+    return materialize(rows.join(groups, "digest").where("doc_id > earliest").select("doc_id", "row_key", "size").distinct())
+
+
 def cut_repeats(docs: DataFrame) -> DataFrame:
     """Each document without what a document of smaller ``doc_id`` has: doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept.
 
@@ -231,11 +250,12 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     docs = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.pmod(F.xxhash64(text), F.lit(1 << 15)).cast("short").alias("row_key"))
     key = "doc_id long, row_key short"
-    met = docs.where("doc_id IS NOT NULL").mapInArrow(_emit_anchors, f"anchor long, {key}")
+    copies = whole_copies(docs)
+    # All three joins read the documents in the same way, so texts move once.
+    met = docs.join(copies, ["doc_id", "row_key"], "left").select("doc_id", "row_key", "text", "size").mapInArrow(_emit_anchors, f"anchor long, {key}")
     same = Window.partitionBy("anchor")
     shared = met.withColumns({"least": F.min("doc_id").over(same), "most": F.max("doc_id").over(same)}).where("least < most")
     of_doc = shared.groupBy("doc_id", "row_key").agg(F.collect_set("anchor").alias("anchors"))
-    # Both joins read the documents in the same way, so texts move once.
     spans = (
         docs.join(of_doc, ["doc_id", "row_key"], "left")
         .select("doc_id", "row_key", "text", "anchors")
@@ -243,6 +263,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
         .repartition("anchor")
         .sortWithinPartitions("anchor", "doc_id")
         .mapInArrow(_find, f"{key}, first long, last long")
+        .unionByName(copies.select("doc_id", "row_key", F.lit(0).cast("long").alias("first"), F.col("size").alias("last")))
         .groupBy("doc_id", "row_key")
         .agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     )
