@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoreline.jobs.cdc import run_ingest
 from scoreline.session import new_run_dir
-from scoreline.streaming.refresh import IncrementalLeaderboard, IncrementalRoundScores
+from scoreline.sinks.notices import notice_stream
+from scoreline.streaming.ingest import NOTICE_SCHEMA
+from scoreline.streaming.refresh import CacheRefreshJob, IncrementalLeaderboard, IncrementalRoundScores, ScoreRefreshJob, state_tables
 
 
 def _pipeline(spark: SparkSession, base_dir: str, job: str) -> IncrementalLeaderboard:
@@ -37,6 +39,17 @@ def cdc_to_cache(spark: SparkSession, base_dir: str) -> DataFrame:
     return keeper.cacher.serving.read().select("cache_key", "field", "value")
 
 
+def notice_chain(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every round's served leaderboard, by three jobs that wake each other with notices."""
+    root = new_run_dir(spark, "notice_chain")
+    ingest = run_ingest(spark, base_dir, job="notice_chain-ingest")
+    scoring = ScoreRefreshJob(spark, f"{root}/scoring", lambda: state_tables(ingest))
+    scoring.run(notice_stream(spark, ingest.layout.notices, NOTICE_SCHEMA))
+    serving = CacheRefreshJob(spark, f"{root}/serving", scoring.scorer.store, per_round=True)
+    serving.run(scoring.notices.stream())
+    return serving.cacher.serving.read().select("cache_key", "field", "value")
+
+
 def incremental_score_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Round scores kept current batch by batch from the change stream."""
     root = new_run_dir(spark, "incremental_score_refresh")

@@ -19,11 +19,11 @@ NOTICE_DUMP = "notice_messages"
 USER_PREFIX = "userScores:"
 
 
-def _refresh_all(spark: SparkSession, base_dir: str, job: str) -> tuple[str, ServingTable, dict]:
+def _refresh_all(spark: SparkSession, base_dir: str, job: str, per_round: bool = False) -> tuple[str, ServingTable, dict]:
     root = new_run_dir(spark, job)
     notices = NoticeLog(spark, f"{root}/notices")
     views = ScoreRefresher(spark, f"{root}/scores", notices).refresh(QuizTables.from_dir(spark, base_dir), "0")
-    CacheRefresher(spark, f"{root}/serving", notices).refresh(views["user_scores"], views["group_scores"], "0")
+    CacheRefresher(spark, f"{root}/serving", notices, per_round).refresh(views["user_scores"], views["group_scores"], "0")
     return root, ServingTable(spark, f"{root}/serving"), views
 
 
@@ -33,6 +33,12 @@ def cache_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return serving.read().select("cache_key", "field", "value")
 
 
+def per_round_cache(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Serving hashes for the top 100 rows of every round and the top 100 groups."""
+    _, serving, _ = _refresh_all(spark, base_dir, "per_round_cache", per_round=True)
+    return serving.read().select("cache_key", "field", "value")
+
+
 def cache_prefix_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored serving rows whose key starts with the user-ranking prefix."""
     _, serving, _ = _refresh_all(spark, base_dir, "cache_prefix_scan")

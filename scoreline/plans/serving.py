@@ -14,7 +14,7 @@ nulls kept; numbers are plain decimal text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreline.operators.ranking import top_n
@@ -42,8 +42,14 @@ def _long_form(df: DataFrame, key: Column, fields: list[tuple[str, Column]]) ->
     return exploded.select("cache_key", "_f.field", "_f.value").where(F.col("value").isNotNull())
 
 
-def user_hashes(user_scores_df: DataFrame, n: int = CACHE_TOP_N) -> DataFrame:
-    best = top_n(user_scores_df, n, [F.col("rank"), F.col("roundId"), F.col("userId")])
+def user_hashes(user_scores_df: DataFrame, n: int = CACHE_TOP_N, per_round: bool = False) -> DataFrame:
+    """Hashes of the best ``n`` rows, or with ``per_round`` of the best ``n`` of every round."""
+    if per_round:
+        # Spark keeps the first n rows of a round in each task before it moves any.
+        place = F.row_number().over(Window.partitionBy("roundId").orderBy("rank", "userId"))
+        best = user_scores_df.withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
+    else:
+        best = top_n(user_scores_df, n, [F.col("rank"), F.col("roundId"), F.col("userId")])
     key = F.concat_ws(
         ":", F.lit(USER_NAMESPACE), integer_text(F.col("roundId")), integer_text(F.col("rank")),
         integer_text(F.col("userId")),

@@ -60,6 +60,15 @@ class NoticeLog:
             return self.spark.createDataFrame([], NOTICE_LOG_SCHEMA)
         return self.spark.read.schema(NOTICE_LOG_SCHEMA).parquet(self.path)
 
+    def stream(self) -> DataFrame:
+        """The notices as a stream, from the first one; the log must have been written to."""
+        return notice_stream(self.spark, self.path, NOTICE_LOG_SCHEMA)
+
+
+def notice_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stored notice table as a stream. A notice that was replaced since it was listed is skipped: its successor follows."""
+    return spark.readStream.schema(schema).option("ignoreMissingFiles", "true").parquet(path)
+
 
 def publish_to_kafka(rows: DataFrame, bootstrap_servers: str) -> None:
     """Send notice rows to their topics (needs the Kafka connector jar)."""

@@ -5,9 +5,10 @@
   replacing each stored view whole, then publishes an execution-time notice.
 * ``CacheRefresher`` rebuilds the serving hashes from the stored views and
   replaces each namespace, then publishes its own notice.
-* ``ScoreRefreshJob`` is the streaming trigger: it reads a notice stream and
-  runs one refresh per micro-batch that holds at least one ingest notice,
-  however many it holds.
+* ``ScoreRefreshJob`` and ``CacheRefreshJob`` are the streaming triggers: each
+  reads a notice stream and runs one refresh per micro-batch that holds at least
+  one notice it waits for, however many it holds. Scores wait for ingest
+  notices, the cache for those of refreshed scores.
 * ``IncrementalRoundScores`` keeps a stored round score table current after
   every ingest micro-batch by recomputing only the rounds the batch touched;
   ``IncrementalLeaderboard`` does the same for the user and group
@@ -60,47 +61,42 @@ class ScoreRefresher:
 
 
 class CacheRefresher:
-    def __init__(self, spark: SparkSession, serving_root: str, notices: NoticeLog):
+    def __init__(self, spark: SparkSession, serving_root: str, notices: NoticeLog, per_round: bool = False):
         self.serving = ServingTable(spark, serving_root)
         self.notices = notices
+        self.per_round = per_round
 
     def refresh(self, user_scores_df: DataFrame, group_scores_df: DataFrame, token: str) -> None:
         started = time.perf_counter()
         self.serving.replace(
-            {USER_NAMESPACE: user_hashes(user_scores_df), GROUP_NAMESPACE: group_hashes(group_scores_df)}, token
+            {USER_NAMESPACE: user_hashes(user_scores_df, per_round=self.per_round), GROUP_NAMESPACE: group_hashes(group_scores_df)}, token
         )
         micros = (time.perf_counter() - started) * 1_000_000
         self.notices.publish_execution_time(CACHE_TOPIC, micros, f"cache-{token}")
 
 
-class ScoreRefreshJob:
-    """Notice stream -> one score (and optionally cache) refresh per waking batch."""
+class NoticeJob:
+    """A streaming job that refreshes when a micro-batch holds a notice on one of its topics."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        tables: Callable[[], QuizTables],
-        with_cache: bool = False,
-    ):
+    topics: tuple[str, ...]
+
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.tables = tables
         self.notices = NoticeLog(spark, f"{self.root}/notices")
-        self.scorer = ScoreRefresher(spark, f"{self.root}/scores", self.notices)
-        self.cacher = CacheRefresher(spark, f"{self.root}/serving", self.notices) if with_cache else None
+
+    def refresh(self, token: str) -> None:
+        raise NotImplementedError
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.where(F.col("topic").isin(*INGEST_NOTICE_TOPICS)).isEmpty():
+        if batch.where(F.col("topic").isin(*self.topics)).isEmpty():
             return
-        with scratch_scope(self.spark):  # views and hashes are stored by the end
-            views = self.scorer.refresh(self.tables(), str(batch_id))
-            if self.cacher is not None:
-                self.cacher.refresh(views["user_scores"], views["group_scores"], str(batch_id))
+        with scratch_scope(self.spark):  # what a refresh makes is stored by the end
+            self.refresh(str(batch_id))
 
     def start(self, notice_stream: DataFrame, available_now: bool = True) -> StreamingQuery:
         writer = notice_stream.writeStream.foreachBatch(self.process).option(
-            "checkpointLocation", f"{self.root}/_checkpoint/score_refresh"
+            "checkpointLocation", f"{self.root}/_checkpoint/refresh"
         )
         if available_now:
             writer = writer.trigger(availableNow=True)
@@ -110,6 +106,36 @@ class ScoreRefreshJob:
         self.start(notice_stream).awaitTermination()
 
 
+class ScoreRefreshJob(NoticeJob):
+    """Ingest notices -> the four stored score views."""
+
+    topics = INGEST_NOTICE_TOPICS
+
+    def __init__(self, spark: SparkSession, root: str, tables: Callable[[], QuizTables]):
+        super().__init__(spark, root)
+        self.tables = tables
+        self.scorer = ScoreRefresher(spark, f"{self.root}/scores", self.notices)
+
+    def refresh(self, token: str) -> None:
+        self.scorer.refresh(self.tables(), token)
+
+
+class CacheRefreshJob(NoticeJob):
+    """Notices of refreshed scores -> the serving table, from the stored views."""
+
+    topics = (SCORES_TOPIC,)
+
+    def __init__(self, spark: SparkSession, root: str, store: ScoreStore, per_round: bool = False):
+        super().__init__(spark, root)
+        self.store = store
+        self.cacher = CacheRefresher(spark, f"{self.root}/serving", self.notices, per_round)
+
+    def refresh(self, token: str) -> None:
+        users = self.store.table("user_scores").read(USER_SCORES_SCHEMA)
+        groups = self.store.table("group_scores").read(GROUP_SCORES_SCHEMA)
+        self.cacher.refresh(users, groups, token)
+
+
 def state_tables(job) -> QuizTables:
     """The current-state tables of an ingest job as scoring input."""
     from scoreline.specs import GROUPS, USERS
@@ -134,6 +160,15 @@ ROUND_SCORES_SCHEMA = T.StructType(
 )
 
 
+ACTIVITY_SCORES_SCHEMA = T.StructType(
+    [
+        T.StructField("userId", T.LongType()),
+        T.StructField("activityId", T.LongType()),
+        T.StructField("activityScore", T.DoubleType()),
+        T.StructField("activityWeight", T.DoubleType()),
+        T.StructField("roundId", T.LongType()),
+    ]
+)
 PLACES_SCHEMA = T.StructType([T.StructField("activityId", T.LongType()), T.StructField("roundId", T.LongType())])
 
 
@@ -146,12 +181,14 @@ class IncrementalRoundScores:
     of every activity that isn't where it was at the last update. Where that was is
     stored beside the scores, since events needn't tell it. Only those rounds are recomputed (every user of a
     round is needed, because ranks are relative) and only their partitions are
-    replaced; a touched round left without rows gets an empty partition.
+    replaced; a touched round left without rows gets an empty partition. The activity
+    scores behind them are stored in the same way, in ``activity_scores`` beside ``<path>``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.activities_path = f"{self.path.rpartition('/')[0]}/activity_scores"
         self.places = KeyedTable(spark, f"{self.path}-activities", replace_matching(["activityId"]))
 
     def read(self) -> DataFrame:
@@ -159,6 +196,9 @@ class IncrementalRoundScores:
             "userId", "roundId", "roundName", "roundScore", "rank"
         )
 
+    def activity_scores(self) -> DataFrame:
+        return self.spark.read.schema(ACTIVITY_SCORES_SCHEMA).parquet(self.activities_path)
+
     def _touched_rounds(self, job, batch_id: int, activities_now: DataFrame) -> list[int]:
         def batch_history(spec):
             return job.read_history(spec).where(F.col("batch_id") == batch_id)
@@ -182,7 +222,9 @@ class IncrementalRoundScores:
         """Bring the table up to date; returns the rounds rewritten, or None
         when the whole table was written."""
         if not path_exists(self.spark, self.path):
-            full = scores.round_scores(scores.activity_scores(tables.answers, tables.activities), tables.rounds)
+            acts = scores.activity_scores(tables.answers, tables.activities)
+            write_by_round(self.spark, acts, self.activities_path, ACTIVITY_SCORES_SCHEMA, None)
+            full = scores.round_scores(self.activity_scores(), tables.rounds)
             write_by_round(self.spark, full, self.path, ROUND_SCORES_SCHEMA, None)
             self._remember(tables)
             return None
@@ -191,7 +233,9 @@ class IncrementalRoundScores:
             acts = tables.activities.where(F.col("roundId").isin(touched))
             answers = tables.answers.join(acts.select("activityId"), "activityId", "left_semi")
             rounds = tables.rounds.where(F.col("roundId").isin(touched))
-            fresh = scores.round_scores(scores.activity_scores(answers, acts), rounds)
+            write_by_round(self.spark, scores.activity_scores(answers, acts), self.activities_path, ACTIVITY_SCORES_SCHEMA, touched)
+            stored = self.activity_scores().where(F.col("roundId").isin(touched))
+            fresh = scores.round_scores(stored, rounds)
             write_by_round(self.spark, fresh, self.path, ROUND_SCORES_SCHEMA, touched)
             self._remember(tables)
         return touched
@@ -241,6 +285,13 @@ USER_SCORES_SCHEMA = T.StructType(
         T.StructField("roundId", T.LongType()),
     ]
 )
+GROUP_SCORES_SCHEMA = T.StructType(
+    [
+        T.StructField("groupId", T.LongType()),
+        T.StructField("groupScore", T.DoubleType()),
+        T.StructField("rank", T.IntegerType()),
+    ]
+)
 GROUP_ROUND_SCHEMA = T.StructType(
     [
         T.StructField("groupId", T.LongType()),
