@@ -7,11 +7,14 @@ counted in the corpus. A mixer adds their logits under weights that a gate picks
 by step and by how well known the longest context is. Weights are learned
 online, with each predictor counting without the text it is asked about.
 
-The spelling then shares each word's probability with the count of the whole
-word: the share left to spelling is that of new words in the corpus.
-
-The counts of four successive symbols are sums over all training texts; there
-are at most 2**24 of them, which bounds what the model is fitted from.
+The spelling then shares each word's probability with the counts of the whole
+word, in all texts and by language: the share left to spelling is that of new
+words in the corpus. While a text is read, the probabilities adapt to what it has
+said before.
+
+Spelling is only asked for what new words look like, so it is learned from the
+words that a group of texts has once. The counts of four successive symbols are
+sums over all groups; there are at most 2**24 of them.
 """
 
 from __future__ import annotations
@@ -35,6 +38,8 @@ HASHED = 1 << 15
 GATES = 12
 GROUP_ROWS = 1500
 END_WORD = b""  # no word is empty
+ADAPTING = (3000.0, 3.0, 0.7)  # how many occurrences the corpus weighs as much as, after none, one and two words of context
+SPELLING = -1  # marks counts of four symbols among those of words
 
 
 def folded(text: str | None) -> bytes:
@@ -135,8 +140,8 @@ class Speller:
         return np.add.reduceat(values, np.append(0, ends[:-1]))
 
 
-def fit(texts: DataFrame) -> Speller:
-    """A speller from every row of ``texts`` (text)."""
+def alphabet_of(texts: DataFrame) -> Alphabet:
+    """The alphabet for every row of ``texts`` (text)."""
 
     def histogram(batches):
         total = np.zeros(256, "i8")
@@ -145,84 +150,144 @@ def fit(texts: DataFrame) -> Speller:
                 total += np.bincount(np.frombuffer(folded(text), "u1"), minlength=256)
         yield pa.RecordBatch.from_arrays([pa.array(range(256), "int32"), pa.array(total)], ["byte", "n"])
 
-    found = texts.mapInArrow(histogram, "byte int, n long").groupBy("byte").agg(F.sum("n").alias("n")).collect()
     counts = np.zeros(256)
-    for row in found:
+    for row in texts.mapInArrow(histogram, "byte int, n long").groupBy("byte").agg(F.sum("n").alias("n")).collect():
         counts[row["byte"]] = row["n"]
-    alphabet = Alphabet(counts)
-
-    def grams(batches):
-        for batch in batches:
-            parts = [alphabet.codes(folded(text)) for text in batch["text"].to_pylist()]
-            count = np.bincount(np.concatenate(parts), minlength=1) if parts else np.zeros(0, "i8")
-            code = np.flatnonzero(count)
-            yield pa.RecordBatch.from_arrays([pa.array(code, "int32"), pa.array(count[code], "int64")], ["code", "n"])
-
-    met = texts.mapInArrow(grams, "code int, n long").groupBy("code").agg(F.sum("n").alias("n")).toPandas()
-    met = met.sort_values("code")
-    return Speller(alphabet, Mixer(met["code"].to_numpy("i8"), met["n"].to_numpy("f8")))
+    return Alphabet(counts)
 
 
 def _word_key(word: bytes) -> int:
     return xxhash.xxh64_intdigest(word) - (1 << 63)
 
 
-def scores(docs: DataFrame, folds: int = 7, held: int = 2) -> DataFrame:
+def _earlier(keys: np.ndarray) -> np.ndarray:
+    """How often each key occurred before its place."""
+    order = np.argsort(keys, kind="stable")
+    new = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))
+    out = np.empty(len(keys), "i8")
+    out[order] = np.arange(len(keys)) - np.repeat(new, np.diff(np.append(new, len(keys))))
+    return out
+
+
+def adapted(p: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Probabilities of a text's words once the text's earlier part is taken into account.
+
+    ``words`` numbers the text's words, ``p`` holds a row of probabilities for each.
+    What followed the last none, one and two words earlier in the text is
+    weighed in turn against the probability so far, by how often they occurred.
+    """
+    context = np.zeros(len(words), "i8")
+    for strength in ADAPTING:
+        both = context * 0x9E3779B97F4A7 + words + 1  # hashed, wraps around
+        p = (_earlier(both)[:, None] + strength * p) / (_earlier(context) + strength)[:, None]
+        context = np.append(0, both[:-1])
+    return p
+
+
+def _kinds(rows: DataFrame, most: int) -> list[str]:
+    """The ``most`` most frequent languages; all other texts are one further kind."""
+    return [r["lang"] for r in rows.where("lang IS NOT NULL").groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most).collect()]
+
+
+def _learned(table: pa.Table, texts: list[list[bytes]], kinds: int) -> list[Counter]:
+    """Word counts of the texts to learn from, by kind."""
+    learned = [Counter() for _ in range(kinds)]
+    for words, kind, out in zip(texts, table["kind"].to_pylist(), table["held_out"].to_pylist(), strict=True):
+        if not out:
+            learned[kind].update(words)
+    return learned
+
+
+def scores(docs: DataFrame, folds: int = 7, held: int = 2, languages: int = 7) -> DataFrame:
     """Scores of every text, learned from those outside one fold: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
 
     The fold of a document is the CRC-32 of its id as text, modulo ``folds``.
     ``base_score`` is that of a smoothed word count: tokens are the words and one
     end per text. ``score`` is the model's log10 probability of the same tokens. A null
-    text counts as empty, a null id as fold 0. Words travel as 64-bit hashes,
-    once per group of documents, so frequent words make no hot keys. Other columns are left out.
+    text counts as empty, a null id as fold 0.
+
+    Words are counted by language of the texts learned from: each of the most
+    frequent ``languages``, and one for all others and null. A text's probability is
+    the mean over these, so the text itself tells its language; its own ``lang`` isn't read.
+
+    Words travel as 64-bit hashes, once per group of documents, so frequent
+    words make no hot keys. Words that only one group has aren't sent back to it.
     """
     fold = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(0)) % folds
-    rows = docs.select(F.col("doc_id").cast("long"), "text", (fold == held).alias("held_out"))
-    speller = rows.sparkSession.sparkContext.broadcast(fit(rows.where("NOT held_out").select("text")))
+    rows = docs.select(F.col("doc_id").cast("long"), "text", "lang", (fold == held).alias("held_out"))
+    names = _kinds(rows.where("NOT held_out"), languages)
+    kinds = len(names) + 1
+    kind = F.coalesce(*[F.when(F.col("lang") == name, n) for n, name in enumerate(names)], F.lit(len(names)))
+    rows = rows.withColumn("kind", kind).drop("lang")
+    alphabet = alphabet_of(rows.where("NOT held_out").select("text"))
     groups = max(1, -(-docs.count() // GROUP_ROWS))
     grouped = rows.withColumn("word_group", F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int"))
 
     def words(table: pa.Table) -> pa.Table:
-        every, learned = set(), Counter()
-        for text, out in zip(table["text"], table["held_out"].to_pylist(), strict=True):
-            found = folded(text.as_py()).split()
-            every.update(found) if out else learned.update(chain(found, [END_WORD]))
-        every = [*(every | learned.keys() | {END_WORD})]
+        texts = [[*folded(text.as_py()).split(), END_WORD] for text in table["text"]]
+        learned = _learned(table, texts, kinds)
+        new = set(chain.from_iterable(texts)).difference(*learned)
+        found = [*((_word_key(word), k, n) for k, counter in enumerate(learned) for word, n in counter.items()), *((_word_key(word), 0, 0) for word in new)]
+        every = sum(learned, Counter())
+        once = b" ".join([b"", *(word for word, n in every.items() if n == 1 and word), b""])
+        code, times = np.unique(alphabet.codes(once)[1:-1], return_counts=True)
+        word, kind, n = (np.array(column, "i8") for column in zip(*found, strict=True))
         return pa.table(
             {
-                "word_group": pa.array([table["word_group"][0].as_py()] * len(every), "int32"),
-                "word": pa.array(map(_word_key, every), "int64", size=len(every)),
-                "n": pa.array([learned[w] for w in every], "int64"),
+                "word_group": pa.array([table["word_group"][0].as_py()] * (len(found) + len(code)), "int32"),
+                "word": np.concatenate([word, code]),
+                "kind": pa.array(np.concatenate([kind, np.full(len(code), SPELLING)]), "int32"),
+                "n": np.concatenate([n, times]),
             }
         )
 
-    met = materialize(grouped.groupBy("word_group").applyInArrow(words, "word_group int, word long, n long"))
-    counts = materialize(met.groupBy("word").agg(F.sum("n").alias("count")).where("count > 0"))
-    total = counts.agg(F.count("*").alias("v"), F.coalesce(F.sum("count"), F.lit(0)).alias("n")).first()
-    known = met.select("word_group", "word").join(counts, "word")
+    noted = materialize(grouped.groupBy("word_group").applyInArrow(words, "word_group int, word long, kind int, n long"))
+    grams = noted.where(F.col("kind") == SPELLING).groupBy("word").agg(F.sum("n").alias("n")).toPandas().sort_values("word")
+    speller = rows.sparkSession.sparkContext.broadcast(Speller(alphabet, Mixer(grams["word"].to_numpy("i8"), grams["n"].to_numpy("f8"))))
+    met = noted.where(F.col("kind") != SPELLING)
+    by_kind = [f"n{k}" for k in range(kinds)]
+    sums = [F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("n"))), F.lit(0)).alias(name) for k, name in enumerate(by_kind)]
+    spread = (F.min("word_group") < F.max("word_group")).alias("shared")
+    counts = materialize(met.groupBy("word").agg(spread, F.sum("n").alias("count"), *sums).where("count > 0").drop("count"))
+    total = counts.agg(F.count("*").alias("v"), *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in by_kind], *[F.count_if(F.col(n) > 0).alias(f"v{n}") for n in by_kind]).first()
+    tokens_of, distinct_of = np.array([total[n] for n in by_kind], "f8"), np.array([total[f"v{n}"] for n in by_kind], "f8")
+    train_tokens, vocabulary = int(tokens_of.sum()), total.v
+    known = met.select("word_group", "word").join(counts.where("shared").drop("shared"), "word")
 
     def score(table: pa.Table, counted: pa.Table) -> pa.Table:
-        count = dict(zip(counted["word"].to_pylist(), counted["count"].to_pylist(), strict=True))
         texts = [[*folded(text.as_py()).split(), END_WORD] for text in table["text"]]
         every = [*set(chain.from_iterable(texts))]
-        c = np.array([count.get(_word_key(word), 0) for word in every], "f8")
-        base = np.log10((c + 1) / (total.n + total.v + 1))
-        mixed = np.log10((c + max(1, total.v) * 10 ** speller.value.log10(every).astype("f8")) / max(1, total.n + total.v)) if every else c
         place = {word: i for i, word in enumerate(every)}
+        count = np.zeros((len(every), kinds))
+        for k, counter in enumerate(_learned(table, texts, kinds)):
+            count[[place[word] for word in counter], k] = [*counter.values()]
+        if len(counted):
+            keys = np.fromiter(map(_word_key, every), "i8", len(every))
+            order = np.argsort(keys)
+            at = order[np.searchsorted(keys, counted["word"].to_numpy(), sorter=order)]
+            count[at] = np.stack([counted[n].to_numpy() for n in by_kind], axis=1)
+        c = count.sum(axis=1)
+        base = np.log10((c + 1) / (train_tokens + vocabulary + 1))
+        if every:
+            overall = (c + max(1, vocabulary) * 10 ** speller.value.log10(every).astype("f8")) / max(1, train_tokens + vocabulary)
+            # A language is as open to words of others and to new ones as it has had different words.
+            likely = (count + np.maximum(1, distinct_of) * overall[:, None]) / (tokens_of + np.maximum(1, distinct_of))
         out = []
         for words in texts:
             at = np.fromiter(map(place.__getitem__, words), "i8", len(words))
-            out.append((len(at), int((c[at] > 0).sum()), float(base[at].sum()), float(mixed[at].sum())))
-        tokens, seen, base, mixed = zip(*out, strict=True) if out else [[]] * 4
+            each = np.log10(adapted(likely[at], at)).sum(axis=0)
+            whole = each.max() + np.log10(np.mean(10 ** (each - each.max())))
+            out.append((len(at), int((c[at] > 0).sum()), float(base[at].sum()), float(whole)))
+        tokens, seen, base, whole = zip(*out, strict=True) if out else [[]] * 4
         return pa.table(
             {
                 "doc_id": table["doc_id"],
                 "held_out": table["held_out"],
                 "n_tokens": pa.array(tokens, "int64"),
                 "n_known": pa.array(seen, "int64"),
-                "train_tokens": pa.array([total.n] * len(out), "int64"),
+                "train_tokens": pa.array([train_tokens] * len(out), "int64"),
                 "base_score": pa.array(base, "float64"),
-                "score": pa.array(mixed, "float64"),
+                "score": pa.array(whole, "float64"),
             }
         )
 

@@ -83,14 +83,30 @@ def test_word_counts_and_spelling_scores(spark, rows):
 
 
 def test_spellings_add_up_to_one(spark):
-    texts = spark.createDataFrame([(sentence("aa", 200, i),) for i in range(20)], "text string")
-    speller = text_scores.fit(texts)
+    texts = [sentence("aa", 200, i) for i in range(20)]
+    alphabet = text_scores.alphabet_of(spark.createDataFrame([(t,) for t in texts], "text string"))
+    speller = text_scores.Speller(alphabet, text_scores.Mixer(*np.unique(alphabet.codes(" ".join(texts).encode()), return_counts=True)))
     after = speller.alphabet.codes(b"eta")[-1] & ~63
     assert (10 ** speller.mixer.log10(np.arange(after, after + 64))).sum() == pytest.approx(1)
     likely, unlikely = speller.log10([b"eta", b"xyz"])
     assert likely > unlikely + 3
 
 
+def test_adapting_to_a_text_keeps_probabilities_whole():
+    start = np.array([0.5, 0.3, 0.2])
+    text = [0, 1, 0, 1, 2, 0]
+    after = [text_scores.adapted(start[[*text, w]][:, None], np.array([*text, w]))[-1, 0] for w in range(3)]
+    assert sum(after) == pytest.approx(1)
+    assert after[1] == pytest.approx((2 + 3 * (2 + 3000 * 0.3) / (6 + 3000)) / 5)
+
+
+def test_languages_are_told_by_the_text(spark, rows):
+    got = [r for r in text_scores.scores(table(spark, [r for r in rows if r[0] is not None and r[0] < 600])).collect() if r.held_out]
+    hidden = [(i, t, None if zlib.crc32(str(i).encode()) % 7 == 2 else lang, s) for i, t, lang, s in rows if i is not None and i < 600]
+    again = {r.doc_id: r.score for r in text_scores.scores(table(spark, hidden)).collect()}
+    assert {r.doc_id: r.score for r in got} == pytest.approx({r.doc_id: again[r.doc_id] for r in got})
+
+
 def test_neighbours_against_a_full_scan(spark):
     r = np.random.default_rng(1)
     centres = r.normal(size=(20, 16)) * 3
