@@ -19,7 +19,6 @@ sums over all groups; there are at most 2**24 of them.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
 
@@ -58,10 +57,16 @@ class Alphabet:
         self.extra = np.where(self.symbol == RARE, np.log10(np.maximum(rare, 1e-9) / rare.sum()), 0)
 
     def codes(self, data: bytes) -> np.ndarray:
-        """Each symbol of a text and its end, with the three before it, as a 24-bit number."""
+        """Each symbol of a text and its end, with the three before it, as a 24-bit number.
+
+        What lies before the last space is left out (zero), so words are spelled alike after any other word.
+        """
         s = np.zeros(len(data) + 4, "i4")
         s[3:-1] = self.symbol[np.frombuffer(data, "u1")]
-        return ((s[:-3] << 6 | s[1:-2]) << 6 | s[2:-1]) << 6 | s[3:]
+        one, space = s[2:-1], self.symbol[ord(" ")]
+        two = np.where(one == space, 0, s[1:-2])
+        three = np.where((one == space) | (two == space), 0, s[:-3])
+        return ((three << 6 | two) << 6 | one) << 6 | s[3:]
 
 
 class Mixer:
@@ -172,30 +177,49 @@ def _earlier(keys: np.ndarray) -> np.ndarray:
 def adapted(p: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Probabilities of a text's words once the text's earlier part is taken into account.
 
-    ``words`` numbers the text's words, ``p`` holds a row of probabilities for each.
+    ``words`` numbers the text's words, ``p`` has the probability of each.
     What followed the last none, one and two words earlier in the text is
     weighed in turn against the probability so far, by how often they occurred.
     """
-    context = np.zeros(len(words), "i8")
+    context, seen = np.zeros(len(words), "i8"), np.arange(len(words))
     for strength in ADAPTING:
         both = context * 0x9E3779B97F4A7 + words + 1  # hashed, wraps around
-        p = (_earlier(both)[:, None] + strength * p) / (_earlier(context) + strength)[:, None]
-        context = np.append(0, both[:-1])
+        hits = _earlier(both)
+        p = (hits + strength * p) / (seen + strength)
+        context, seen = np.append(0, both[:-1]), np.append(0, hits[:-1])
     return p
 
 
+def told(each: np.ndarray) -> np.ndarray:
+    """Probability of each word after those before it, from its natural log probability by language.
+
+    All languages are equally likely at first, and then as likely as they made the text so far.
+    """
+    so_far = np.cumsum(each, axis=0)
+    most = so_far.max(axis=1)
+    so_far -= most[:, None]
+    total = most + np.log(np.exp(so_far).mean(axis=1))
+    return np.exp(np.diff(total, prepend=0))
+
+
 def _kinds(rows: DataFrame, most: int) -> list[str]:
     """The ``most`` most frequent languages; all other texts are one further kind."""
     return [r["lang"] for r in rows.where("lang IS NOT NULL").groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most).collect()]
 
 
-def _learned(table: pa.Table, texts: list[list[bytes]], kinds: int) -> list[Counter]:
-    """Word counts of the texts to learn from, by kind."""
-    learned = [Counter() for _ in range(kinds)]
-    for words, kind, out in zip(texts, table["kind"].to_pylist(), table["held_out"].to_pylist(), strict=True):
-        if not out:
-            learned[kind].update(words)
-    return learned
+def _counted(table: pa.Table, kinds: int) -> tuple[list[bytes], list[np.ndarray], np.ndarray]:
+    """The different words of some texts, each text as numbers of words, and how often texts to learn from have each word, by kind."""
+    texts = [[*folded(text.as_py()).split(), END_WORD] for text in table["text"]]
+    every = [*set(chain.from_iterable(texts))]
+    place = {word: i for i, word in enumerate(every)}
+    numbers = [np.fromiter(map(place.__getitem__, words), "i8", len(words)) for words in texts]
+    count = np.zeros((len(every), kinds), "i8")
+    learn, kind = ~table["held_out"].to_numpy(), table["kind"].to_numpy()
+    for k in range(kinds):
+        some = [numbers[i] for i in np.flatnonzero(learn & (kind == k))]
+        if some:
+            count[:, k] = np.bincount(np.concatenate(some), minlength=len(every))
+    return every, numbers, count
 
 
 def scores(docs: DataFrame, folds: int = 7, held: int = 2, languages: int = 7) -> DataFrame:
@@ -224,20 +248,18 @@ def scores(docs: DataFrame, folds: int = 7, held: int = 2, languages: int = 7) -
     grouped = rows.withColumn("word_group", F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int"))
 
     def words(table: pa.Table) -> pa.Table:
-        texts = [[*folded(text.as_py()).split(), END_WORD] for text in table["text"]]
-        learned = _learned(table, texts, kinds)
-        new = set(chain.from_iterable(texts)).difference(*learned)
-        found = [*((_word_key(word), k, n) for k, counter in enumerate(learned) for word, n in counter.items()), *((_word_key(word), 0, 0) for word in new)]
-        every = sum(learned, Counter())
-        once = b" ".join([b"", *(word for word, n in every.items() if n == 1 and word), b""])
+        every, _, count = _counted(table, kinds)
+        keys = np.fromiter(map(_word_key, every), "i8", len(every))
+        at, kind = np.nonzero(count)
+        new = np.flatnonzero(~count.any(axis=1))
+        once = b" ".join([b"", *(every[i] for i in np.flatnonzero(count.sum(axis=1) == 1) if every[i]), b""])
         code, times = np.unique(alphabet.codes(once)[1:-1], return_counts=True)
-        word, kind, n = (np.array(column, "i8") for column in zip(*found, strict=True))
         return pa.table(
             {
-                "word_group": pa.array([table["word_group"][0].as_py()] * (len(found) + len(code)), "int32"),
-                "word": np.concatenate([word, code]),
-                "kind": pa.array(np.concatenate([kind, np.full(len(code), SPELLING)]), "int32"),
-                "n": np.concatenate([n, times]),
+                "word_group": pa.array([table["word_group"][0].as_py()] * (len(at) + len(new) + len(code)), "int32"),
+                "word": np.concatenate([keys[at], keys[new], code]),
+                "kind": pa.array(np.concatenate([kind, np.zeros(len(new), "i8"), np.full(len(code), SPELLING)]), "int32"),
+                "n": np.concatenate([count[at, kind], np.zeros(len(new), "i8"), times]),
             }
         )
 
@@ -255,12 +277,7 @@ def scores(docs: DataFrame, folds: int = 7, held: int = 2, languages: int = 7) -
     known = met.select("word_group", "word").join(counts.where("shared").drop("shared"), "word")
 
     def score(table: pa.Table, counted: pa.Table) -> pa.Table:
-        texts = [[*folded(text.as_py()).split(), END_WORD] for text in table["text"]]
-        every = [*set(chain.from_iterable(texts))]
-        place = {word: i for i, word in enumerate(every)}
-        count = np.zeros((len(every), kinds))
-        for k, counter in enumerate(_learned(table, texts, kinds)):
-            count[[place[word] for word in counter], k] = [*counter.values()]
+        every, texts, count = _counted(table, kinds)
         if len(counted):
             keys = np.fromiter(map(_word_key, every), "i8", len(every))
             order = np.argsort(keys)
@@ -271,12 +288,10 @@ def scores(docs: DataFrame, folds: int = 7, held: int = 2, languages: int = 7) -
         if every:
             overall = (c + max(1, vocabulary) * 10 ** speller.value.log10(every).astype("f8")) / max(1, train_tokens + vocabulary)
             # A language is as open to words of others and to new ones as it has had different words.
-            likely = (count + np.maximum(1, distinct_of) * overall[:, None]) / (tokens_of + np.maximum(1, distinct_of))
+            likely = np.log((count + np.maximum(1, distinct_of) * overall[:, None]) / (tokens_of + np.maximum(1, distinct_of)))
         out = []
-        for words in texts:
-            at = np.fromiter(map(place.__getitem__, words), "i8", len(words))
-            each = np.log10(adapted(likely[at], at)).sum(axis=0)
-            whole = each.max() + np.log10(np.mean(10 ** (each - each.max())))
+        for at in texts:
+            whole = np.log10(adapted(told(likely[at]), at)).sum()
             out.append((len(at), int((c[at] > 0).sum()), float(base[at].sum()), float(whole)))
         tokens, seen, base, whole = zip(*out, strict=True) if out else [[]] * 4
         return pa.table(

@@ -95,7 +95,7 @@ def test_spellings_add_up_to_one(spark):
 def test_adapting_to_a_text_keeps_probabilities_whole():
     start = np.array([0.5, 0.3, 0.2])
     text = [0, 1, 0, 1, 2, 0]
-    after = [text_scores.adapted(start[[*text, w]][:, None], np.array([*text, w]))[-1, 0] for w in range(3)]
+    after = [text_scores.adapted(start[[*text, w]], np.array([*text, w]))[-1] for w in range(3)]
     assert sum(after) == pytest.approx(1)
     assert after[1] == pytest.approx((2 + 3 * (2 + 3000 * 0.3) / (6 + 3000)) / 5)
 
