@@ -152,15 +152,15 @@ def change_capture_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delay from source commit to broker per table over valid change events."""
     messages = read_broker_dump(spark, table_path(base_dir, CHANGE_DUMP))
     topics = [f"qz.quizdb.dbo.{s.name}" for s in QUIZ_TABLES]
-    decoded = decode(messages.where(F.col("topic").isin(*topics)).dropDuplicates(["topic", "partition", "offset"]))
-    valid = None
-    for spec in QUIZ_TABLES:
-        parsed = parse_envelopes(decoded.where(table_of_topic(F.col("topic")) == spec.name), spec)
-        rows = parsed.where(F.col("value").isNotNull() & F.col("reject_reason").isNull()).select(
-            F.lit(spec.name).alias("table_name"),
-            (F.unix_millis("timestamp") - coerce_integer(F.col("env.payload.source.ts_ms"))).alias("lag_ms"),
-        )
-        valid = rows if valid is None else valid.unionByName(rows)
+    # Whether an event is valid doesn't depend on its row images, so one table's schema serves for all.
+    parsed = parse_envelopes(decode(messages.where(F.col("topic").isin(*topics))), ROUNDS)
+    place = ["topic", "partition", "offset"]
+    valid = (
+        parsed.where(F.col("value").isNotNull() & F.col("reject_reason").isNull())
+        .select(*place, (F.unix_millis("timestamp") - coerce_integer(F.col("env.payload.source.ts_ms"))).alias("lag_ms"))
+        .dropDuplicates(place)
+        .withColumn("table_name", table_of_topic(F.col("topic")))
+    )
     return valid.groupBy("table_name").agg(
         F.count(F.lit(1)).alias("events"),
         F.avg("lag_ms").alias("mean_lag_ms"),

@@ -22,15 +22,21 @@ LEADERBOARD_TOP_N = 100
 RESULT_MERGE_CUTOFF = "2026-06-01 00:00:00"
 
 
-def stored_leaderboard(spark: SparkSession, tables: QuizTables, root: str) -> dict[str, DataFrame]:
-    """Compute and store the four views in dependency order; each view is read
-    back from storage before the next one is built on it."""
+def stored_user_views(spark: SparkSession, tables: QuizTables, root: str) -> dict[str, DataFrame]:
+    """Compute and store activity, round and user scores in dependency order; each
+    view is read back from storage before the next one is built on it."""
     store = ScoreStore(spark, root)
     acts = store.merge_view("activity_scores", scores.activity_scores(tables.answers, tables.activities))
     rounds = store.merge_view("round_scores", scores.round_scores(acts, tables.rounds))
     users = store.merge_view("user_scores", scores.user_scores(rounds, tables.users, tables.groups))
-    groups = store.merge_view("group_scores", scores.group_scores(users))
-    return {"activity_scores": acts, "round_scores": rounds, "user_scores": users, "group_scores": groups}
+    return {"activity_scores": acts, "round_scores": rounds, "user_scores": users}
+
+
+def stored_leaderboard(spark: SparkSession, tables: QuizTables, root: str) -> dict[str, DataFrame]:
+    """Compute and store all four views, group scores last."""
+    views = stored_user_views(spark, tables, root)
+    groups = ScoreStore(spark, root).merge_view("group_scores", scores.group_scores(views["user_scores"]))
+    return {**views, "group_scores": groups}
 
 
 def activity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -51,8 +57,7 @@ def round_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def user_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-round user leaderboard with user and group details, stored."""
     tables = QuizTables.from_dir(spark, base_dir)
-    views = stored_leaderboard(spark, tables, new_run_dir(spark, "user_scores"))
-    return views["user_scores"]
+    return stored_user_views(spark, tables, new_run_dir(spark, "user_scores"))["user_scores"]
 
 
 def group_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -137,7 +142,7 @@ def result_merge(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_round_score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of round scores per round."""
     t = QuizTables.from_dir(spark, base_dir)
-    rounds = scores.round_scores(scores.activity_scores(t.answers, t.activities), t.rounds)
+    rounds = scores.unranked_round_scores(scores.activity_scores(t.answers, t.activities), t.rounds)
     return approx.quantiles_by_counts(rounds, "roundId", "roundScore", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
 
 

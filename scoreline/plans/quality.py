@@ -59,9 +59,13 @@ def constraint_report(tables: QuizTables) -> DataFrame:
         by_table.setdefault(table, []).append(("length", column, F.char_length(F.col(column)) > limit))
     for table, checks in by_table.items():
         df = getattr(tables, table)
-        counts = df.agg(*[F.count(F.when(cond, 1)).alias(f"c{i}") for i, (_, _, cond) in enumerate(checks)])
-        for i, (rule, column, _) in enumerate(checks):
-            parts.append(_row(rule, table, column, counts.select(F.col(f"c{i}").alias("v"))))
+        # One scan and one row of counts per table, unfolded to a row per rule.
+        found = [
+            F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), F.count(F.when(cond, 1)).alias("violations"))
+            for rule, column, cond in checks
+        ]
+        rows = df.agg(F.array(*found).alias("found")).select(F.explode("found").alias("r"))
+        parts.append(rows.select("r.rule", F.lit(TABLE_PREFIX + table).alias("table_name"), "r.column_name", "r.violations"))
     for table, column in PRIMARY_KEYS:
         df = getattr(tables, table)
         dup = df.where(F.col(column).isNotNull()).groupBy(column).count().where(F.col("count") > 1)

@@ -55,16 +55,21 @@ def round_sums(activity_scores_df: DataFrame) -> DataFrame:
     )
 
 
-def round_scores(activity_scores_df: DataFrame, rounds: DataFrame) -> DataFrame:
-    """Weighted mean x bonus per user and known round, ranked within the round."""
+def unranked_round_scores(activity_scores_df: DataFrame, rounds: DataFrame) -> DataFrame:
+    """Weighted mean x bonus per user and known round."""
     sums = round_sums(activity_scores_df)
     joined = sums.join(rounds.select("roundId", "roundName", "roundScoreBonus"), "roundId", "inner")
-    scored = joined.select(
+    return joined.select(
         "userId",
         "roundId",
         "roundName",
         guarded_ratio(F.col("_s"), F.col("_w"), F.col("roundScoreBonus")).alias("roundScore"),
     )
+
+
+def round_scores(activity_scores_df: DataFrame, rounds: DataFrame) -> DataFrame:
+    """Weighted mean x bonus per user and known round, ranked within the round."""
+    scored = unranked_round_scores(activity_scores_df, rounds)
     return competition_rank(scored, "roundScore", ["roundId"], "rank", SCORE_DECIMALS).select(
         "userId", "roundId", "roundName", "roundScore", "rank"
     )
