@@ -148,19 +148,24 @@ def users_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return _as_of(spark, base_dir, USERS, AS_OF)
 
 
-def change_capture_lag(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Delay from source commit to broker per table over valid change events."""
+def valid_event_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every valid change event once: table_name, timestamp (broker), commit_ms (source)."""
     messages = read_broker_dump(spark, table_path(base_dir, CHANGE_DUMP))
     topics = [f"qz.quizdb.dbo.{s.name}" for s in QUIZ_TABLES]
     # Whether an event is valid doesn't depend on its row images, so one table's schema serves for all.
     parsed = parse_envelopes(decode(messages.where(F.col("topic").isin(*topics))), ROUNDS)
     place = ["topic", "partition", "offset"]
-    valid = (
+    return (
         parsed.where(F.col("value").isNotNull() & F.col("reject_reason").isNull())
-        .select(*place, (F.unix_millis("timestamp") - coerce_integer(F.col("env.payload.source.ts_ms"))).alias("lag_ms"))
+        .select(*place, "timestamp", coerce_integer(F.col("env.payload.source.ts_ms")).alias("commit_ms"))
         .dropDuplicates(place)
-        .withColumn("table_name", table_of_topic(F.col("topic")))
+        .select(table_of_topic(F.col("topic")).alias("table_name"), "timestamp", "commit_ms")
     )
+
+
+def change_capture_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delay from source commit to broker per table over valid change events."""
+    valid = valid_event_times(spark, base_dir).withColumn("lag_ms", F.unix_millis("timestamp") - F.col("commit_ms"))
     return valid.groupBy("table_name").agg(
         F.count(F.lit(1)).alias("events"),
         F.avg("lag_ms").alias("mean_lag_ms"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scoreline.jobs.cdc import valid_event_times
 from scoreline.plans import notices
 from scoreline.sources.tables import read_broker_dump, table_path
 
@@ -32,3 +33,8 @@ def approx_latency_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_volume_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows ingested per table and day, from the ingest count notices."""
     return notices.ingest_volume_daily(_messages(spark, base_dir))
+
+
+def ingest_batch_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delay from source commit to refreshed scores for every ingested micro-batch."""
+    return notices.ingest_batch_latency(valid_event_times(spark, base_dir), _messages(spark, base_dir))

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreline.operators import approx
+from scoreline.operators.asof import earliest_from
+from scoreline.session import materialize
 
 TIMING_TOPICS = {"scores.refreshed": "scores", "cache.refreshed": "cache"}
 INGEST_PREFIX = "ingest."
@@ -72,3 +74,22 @@ def ingest_volume_daily(messages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("notices"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows_ingested"),
     )
+
+
+def ingest_batch_latency(events: DataFrame, messages: DataFrame) -> DataFrame:
+    """Delay from each micro-batch's newest source commit to the first score refresh that includes it.
+
+    ``events`` has table_name, timestamp and commit_ms. A count notice closes its
+    table's batch: the events since the notice before. The refresh is the one that
+    ends first among those started after the batch was closed.
+    """
+    times = materialize(events.groupBy("table_name", "timestamp").agg(F.count(F.lit(1)).alias("n"), F.max("commit_ms").alias("commit_ms")))
+    table = F.substring_index("topic", ".", -1).alias("table_name")
+    closed = messages.where(F.col("topic").startswith(INGEST_PREFIX)).select(table, "timestamp", F.col("timestamp").alias("batch_time")).distinct()
+    batches = earliest_from(times, materialize(closed), ["table_name"], "timestamp", "batch_time").where(F.col("batch_time").isNotNull())
+    batches = batches.groupBy("table_name", "batch_time").agg(F.sum("n").alias("events"), F.timestamp_millis(F.max("commit_ms")).alias("newest_commit"))
+
+    start = F.timestamp_micros(F.unix_micros("timestamp") - F.coalesce("duration_us", F.lit(0)))
+    refreshes = stage_timings(messages).where(F.col("stage") == "scores").select(start.alias("batch_time"), F.col("timestamp").alias("refreshed_at"))
+    included = earliest_from(materialize(batches), materialize(refreshes), [], "batch_time", "refreshed_at")
+    return included.withColumn("delay_ms", F.unix_millis("refreshed_at") - F.unix_millis("newest_commit"))
