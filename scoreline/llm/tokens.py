@@ -2,8 +2,9 @@
 
 Byte-pair encoders never merge across the places where their own pattern
 splits a text, so a text can be cut at white space, each distinct piece
-encoded once per worker, and the ids joined. The ids equal those of encoding
-the text in one go.
+encoded once per worker, and the ids joined. Tokens added to a vocabulary, such as
+``<|endoftext|>``, keep their own id where a text holds them literally, and part what stands around
+them. The ids equal those of encoding the text in one go.
 """
 
 from __future__ import annotations
@@ -39,12 +40,20 @@ class TextEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self._split = (SPACED if keeps_spaces else UNSPACED).findall
+        added = sorted((t.content for t in self._tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self._added = re.compile(f"({'|'.join(map(re.escape, added)) or '(?!)'})")
         self._ids: dict[str, bytes] = {}
 
+    def _pieces(self, text: str) -> list[str]:
+        first, *rest = self._added.split(text)
+        pieces = self._split(first)
+        for token, stretch in zip(rest[::2], rest[1::2], strict=True):
+            pieces += [token, *self._split(stretch)]
+        return pieces
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [self._split(t) for t in texts]
+        split = [self._pieces(t) for t in texts]
         new = [piece for piece in set().union(*split) if piece not in self._ids]
         for piece, encoding in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self._ids[piece] = np.array(encoding.ids, "<u4").tobytes()

@@ -142,14 +142,19 @@ def test_components_of_a_long_chain(spark):
 @pytest.mark.parametrize(("name", "spaces"), [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
 def test_encoding_by_pieces_equals_encoding_whole_texts(name, spaces):
     whole = Tokenizer.from_file(vocabulary_path(name))
-    whole.encode_special_tokens = True
     r = random.Random(6)
-    signs = [*" \t\n\r\x0b\x1c\x85\xa0 　''sdtabAB.,!É́eΣσ1½<>中\U0001f642‍\0İﬁ", "'s", "'ll", "<|endoftext|>", "  "]
+    signs = [*" \t\n\r\x0b\x1c\x85\xa0 　''sdtabAB.,!É́eΣσ1½<>中\U0001f642‍\0İﬁ", "'s", "'ll", "<|endoftext|>", "<|startoftext|>", "<|endof", "  "]
     texts = ["".join(r.choice(signs) for _ in range(r.randint(0, 15))) for _ in range(3000)]
     for text, ids in zip(texts, text_encoder(vocabulary_path(name), spaces).encode(texts), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+@pytest.mark.parametrize(("name", "spaces", "ids"), [("byte_bpe_50k.json", True, [437, 220, 50256, 923]), ("word_bpe_49k.json", False, [806, 49407, 1572])])
+def test_added_tokens_keep_their_id(name, spaces, ids):
+    [got] = text_encoder(vocabulary_path(name), spaces).encode(["end <|endoftext|> start"])
+    assert np.frombuffer(got, "<u4").tolist() == ids
+
+
 def plain_ids(name, text, end):
     whole = Tokenizer.from_file(vocabulary_path(name))
     return np.array([*whole.encode(text or "", add_special_tokens=False).ids, end], "<u4")
