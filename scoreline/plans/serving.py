@@ -26,9 +26,13 @@ JSON_KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
 def decimal_text(col: Column) -> Column:
-    """A number as plain decimal text (no exponent, no trailing zeros)."""
+    """A number as plain decimal text (no exponent, no trailing zeros), with every digit of the double."""
     text = col.cast("double").cast("string")
-    plain = F.when(text.contains("E"), text.cast("decimal(38,18)").cast("string")).otherwise(text)
+    sign, first, rest, exponent = (F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", n) for n in (1, 2, 3, 4))
+    digits, power = F.concat(first, rest), exponent.try_cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    large = F.concat(sign, F.rpad(digits, power + 1, "0"), F.lit("."), F.substring(digits, power + 2, F.length(digits)), F.lit("0"))
+    plain = F.when(power < 0, small).when(power >= 0, large).otherwise(text)
     return F.regexp_replace(plain, r"\.?0+$", "")
 
 

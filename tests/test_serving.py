@@ -3,6 +3,7 @@ for the test."""
 
 import json
 
+from scoreline.plans.serving import decimal_text
 from scoreline.sinks.notices import NoticeLog
 from scoreline.streaming.refresh import CacheRefresher
 
@@ -36,3 +37,14 @@ def test_refresh_replaces_each_namespace_whole(spark, scratch):
 
     timings = notices.read().where("topic = 'cache.refreshed'").collect()
     assert len(timings) == 2 and all(int(t["value"]) > 0 for t in timings)
+
+
+def test_scores_keep_every_digit(spark):
+    texts = {0.0: "0", 100.0: "100", 0.25: "0.25", 1e-5: "0.00001", -1.2345678901234566e-7: "-0.00000012345678901234566",
+             1e7: "10000000", 123456789.5: "123456789.5", -2.5e21: "-2500000000000000000000"}
+    numbers = [*texts, 5e-324, 9.87654321012345e-4, 1.7976931348623157e308, None]
+    rows = spark.createDataFrame([(x,) for x in numbers], "x double")
+    got = {r.x: r.text for r in rows.select("x", decimal_text(rows.x).alias("text")).collect()}
+    assert got.pop(None) is None
+    assert {x: got[x] for x in texts} == texts
+    assert all(float(text) == x and "E" not in text for x, text in got.items())
