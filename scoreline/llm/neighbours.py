@@ -5,6 +5,7 @@ A query visits leaves best bin first: a priority queue holds the nodes seen so
 far by distance, and the nearest is opened next. How many leaves queries visit is set by
 calibration: exact neighbours of some queries are found by a full scan, and
 visits widen until the wanted share of those neighbours lies in visited leaves.
+A query whose leaves hold too few rows opens more.
 """
 
 from __future__ import annotations
@@ -183,7 +184,12 @@ def search(vectors: DataFrame, every: int = 100, k: int = 10, recall: float = 0.
             if not len(batch):
                 continue
             for n, query in enumerate(_matrix(batch["embedding"])):
-                leaves = [leaf for leaf, _ in zip(tree.visit(query), range(visits), strict=False)]
+                leaves, held = [], 0
+                for leaf in tree.visit(query):
+                    if len(leaves) >= visits and held > k:  # k rows besides the query's own
+                        break
+                    leaves.append(leaf)
+                    held += sizes[leaf]
                 at = [(leaf, block) for leaf in leaves for block in range(blocks[leaf])]
                 leaf, block = zip(*at, strict=True)
                 one = batch.take(pa.array([n] * len(at)))

@@ -128,3 +128,10 @@ def test_neighbours_against_a_full_scan(spark):
     assert hits >= 0.9 * 10 * len(got)
     assert neighbours.search(vectors.limit(0)).count() == 0
     assert neighbours.search(vectors.where("vec_id < 5")).count() == 4
+
+
+def test_queries_in_small_leaves_find_enough_neighbours(spark):
+    rows = [(i, [1.0, 0.0]) for i in range(247)] + [(i, [0.0, 50.0 + i / 1000]) for i in (250, 251, 252)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = Counter(r.query_id for r in neighbours.search(vectors, every=5, leaf_rows=100).collect())
+    assert found == {i: 10 for i in range(0, 251, 5)}
