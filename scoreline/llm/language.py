@@ -3,7 +3,8 @@
 The kernel of two texts is the share of byte n-grams (2 to 4 bytes, hashed)
 that both contain, however often. Texts are compared with a fixed set of landmark texts (Nyström);
 kernel ridge regression gives one weight per landmark and language, so a
-batch of texts is scored by two matrix products.
+batch of texts is scored by two matrix products. A long text would contain nearly every
+hashed n-gram, so it is scored in consecutive parts, whose values are averaged.
 """
 
 from __future__ import annotations
@@ -15,20 +16,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoreline.llm.tokens import slices
+
 DIMENSIONS = 8192
+PART_BYTES = 4096
 ROWS_AT_ONCE = 256
 
 
 def presence(text: str | None) -> np.ndarray:
-    """Which hashed n-grams a text has."""
-    seen = np.zeros(DIMENSIONS, bool)
+    """Which hashed n-grams each part of a text has; an n-gram belongs to the part that it starts in."""
     data = np.frombuffer(" ".join((text or "").lower().split()).encode("utf-8", "replace"), "u1").astype("u4")
+    parts = max(1, -(-len(data) // PART_BYTES))
+    seen = np.zeros((parts, DIMENSIONS), bool)
+    ends = np.arange(1, parts + 1) * len(data) // parts
     gram = data
     for n in (2, 3, 4):
         if len(data) < n:
             break
         gram = gram[:-1] * np.uint32(0x01000193) + data[n - 1 :] + np.uint32(n)
-        seen[(gram * np.uint32(0x9E3779B1)) >> np.uint32(19)] = True
+        slot = (gram * np.uint32(0x9E3779B1)) >> np.uint32(19)
+        for part, of_part in zip(seen, np.split(slot, ends[:-1]), strict=True):
+            part[of_part] = True
     return seen
 
 
@@ -49,6 +57,12 @@ class LanguageModel:
         """A value per text and language, near 1 for its own and -1 for others."""
         return kernel(seen, self.landmarks) @ self.weights
 
+    def values(self, texts: list[str]) -> np.ndarray:
+        """The same for whole texts: the mean over the parts of each."""
+        seen = [presence(t) for t in texts]
+        count = np.array([len(x) for x in seen])
+        return np.add.reduceat(self.decide(np.concatenate(seen)), np.cumsum(count) - count) / count[:, None]
+
 
 def fit(seen: np.ndarray, lang: list[str], landmarks: int = 128, ridge: float = 0.1) -> LanguageModel:
     """One-versus-rest ridge regression on kernel values with landmarks taken in turn from each language."""
@@ -70,6 +84,7 @@ def fit(seen: np.ndarray, lang: list[str], landmarks: int = 128, ridge: float =
 def train(docs: DataFrame, allowed: Column, rows: int = 500) -> LanguageModel | None:
     """A model from about ``rows`` documents of each language among those ``allowed``, chosen by a hash of their id.
 
+    Of a long document the middle part is learned from, so that one document doesn't outweigh others.
     None if no allowed document has a language.
     """
     known = docs.where(allowed & F.col("lang").isNotNull())
@@ -81,7 +96,8 @@ def train(docs: DataFrame, allowed: Column, rows: int = 500) -> LanguageModel |
 
     def pack(batches):
         for batch in batches:
-            bits = [np.packbits(presence(t)).tobytes() for t in batch["text"].to_pylist()]
+            seen = [presence(t) for t in batch["text"].to_pylist()]
+            bits = [np.packbits(x[len(x) // 2]).tobytes() for x in seen]
             yield pa.RecordBatch.from_arrays([batch["lang"], pa.array(bits, "binary")], ["lang", "seen"])
 
     sample = known.where(draw < rate).select("lang", "text").mapInArrow(pack, "lang string, seen binary").collect()
@@ -104,9 +120,8 @@ def predict(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
             names, scores = np.full(len(batch), "und", object), np.zeros(len(batch))
             if model:
                 for at in range(0, len(batch), ROWS_AT_ONCE):
-                    seen = np.stack([presence(t) for t in batch["text"].slice(at, ROWS_AT_ONCE).to_pylist()])
-                    values = model.decide(seen)
-                    part = slice(at, at + len(seen))
+                    values = np.concatenate([model.values(texts) for texts in slices(batch["text"].slice(at, ROWS_AT_ONCE).to_pylist())])
+                    part = slice(at, at + len(values))
                     names[part] = np.array(model.languages, object)[values.argmax(axis=1)]
                     scores[part] = np.clip((values.max(axis=1) + 1) / 2, 0, 1)
             names[~letters], scores[~letters] = "und", 0

@@ -42,6 +42,18 @@ def test_languages_of_held_out_texts(spark, rows):
     assert {r.lang_pred for r in language.predict(docs, language.train(docs.limit(0), F.lit(True))).collect()} == {"und"}
 
 
+def test_long_texts_score_like_short_ones(spark, rows):
+    from pyspark.sql import functions as F
+
+    r = random.Random(2)
+    # Made up for the test: a rare word after each sentence, so that the whole text has nearly every n-gram.
+    long = " ".join(f"{sentence('aa', 60, i)} {''.join(chr(r.randrange(0x4E00, 0x9FFF)) for _ in range(3))}" for i in range(6000))
+    docs = table(spark, rows + [(2000, long[:4000], None, "s0"), (2001, long, None, "s0")])
+    got = {r.doc_id: r for r in language.predict(docs.where("doc_id >= 2000"), language.train(docs, F.col("doc_id") < 600)).collect()}
+    assert got[2000].lang_pred == got[2001].lang_pred == "aa"
+    assert got[2001].score == pytest.approx(got[2000].score, abs=0.05)
+
+
 def test_quality_of_held_out_texts(spark, rows):
     bad = lambda i, t: t.upper().replace(" ", "!! ") if i % 4 == 0 else t
     rows = [(i, bad(i or 1, t) if t else t, *rest) for i, t, *rest in rows]
