@@ -205,6 +205,12 @@ def test_packing_keeps_every_capacity(rule):
         assert mine.sum() <= 100 and len(mine) <= 5 and np.square(mine).sum() <= 5000 + 99 * 99
 
 
+def test_packing_weighs_attention_by_default():
+    # The last piece leaves less token room beside the two middle ones, but less room in all beside the first.
+    number, _ = packing.best_fit(np.array([2900, 1550, 1450, 1000]), packing.Capacity())
+    assert number.tolist() == [0, 1, 1, 0]
+
+
 def plain_targets(sizes, weights=(5, 2, 1)):
     """Shares the excess of sources over their limit again and again."""
     names = sorted((s for s in sizes if s is not None), key=lambda s: s.encode("utf-32-be")) + [None] * (None in sizes)
