@@ -21,6 +21,7 @@ from scoreline.llm.tokens import slices
 DIMENSIONS = 8192
 PART_BYTES = 4096
 ROWS_AT_ONCE = 256
+BYTES_AT_ONCE = 1 << 20
 
 
 def presence(text: str | None) -> np.ndarray:
@@ -64,8 +65,11 @@ class LanguageModel:
         return np.add.reduceat(self.decide(np.concatenate(seen)), np.cumsum(count) - count) / count[:, None]
 
 
-def fit(seen: np.ndarray, lang: list[str], landmarks: int = 128, ridge: float = 0.1) -> LanguageModel:
-    """One-versus-rest ridge regression on kernel values with landmarks taken in turn from each language."""
+def fit(seen: np.ndarray, lang: list[str], share: np.ndarray, landmarks: int = 128, ridge: float = 0.1) -> LanguageModel:
+    """One-versus-rest ridge regression on kernel values with landmarks taken in turn from each language.
+
+    ``share`` is how much of its document each row is, and how much it counts.
+    """
     names = sorted(set(lang))
     where = [[i for i, x in enumerate(lang) if x == name] for name in names]
     turns = [rows[i] for i in range(landmarks) for rows in where if i < len(rows)]
@@ -75,8 +79,8 @@ def fit(seen: np.ndarray, lang: list[str], landmarks: int = 128, ridge: float =
     root = vectors[:, some] / np.sqrt(values[some])
     x = kernel(seen, marks) @ root
     y = np.where(np.array(lang)[:, None] == np.array(names), 1.0, -1.0)
-    weight = 1 / np.array([len(rows) for rows in where])[np.searchsorted(names, lang)]  # languages count alike
-    weight *= len(lang) / len(names)
+    weight = share / np.array([share[rows].sum() for rows in where])[np.searchsorted(names, lang)]  # languages count alike
+    weight *= share.sum() / len(names)
     solved = np.linalg.solve((x.T * weight) @ x + ridge * np.eye(x.shape[1]), (x.T * weight) @ y)
     return LanguageModel(names, marks, (root @ solved).astype("f4"))
 
@@ -84,7 +88,7 @@ def fit(seen: np.ndarray, lang: list[str], landmarks: int = 128, ridge: float =
 def train(docs: DataFrame, allowed: Column, rows: int = 500) -> LanguageModel | None:
     """A model from about ``rows`` documents of each language among those ``allowed``, chosen by a hash of their id.
 
-    Of a long document the middle part is learned from, so that one document doesn't outweigh others.
+    All parts of a long document are learned from and share its weight, so that one document doesn't outweigh others.
     None if no allowed document has a language.
     """
     known = docs.where(allowed & F.col("lang").isNotNull())
@@ -96,15 +100,17 @@ def train(docs: DataFrame, allowed: Column, rows: int = 500) -> LanguageModel |
 
     def pack(batches):
         for batch in batches:
-            seen = [presence(t) for t in batch["text"].to_pylist()]
-            bits = [np.packbits(x[len(x) // 2]).tobytes() for x in seen]
-            yield pa.RecordBatch.from_arrays([batch["lang"], pa.array(bits, "binary")], ["lang", "seen"])
+            for lang, text in zip(batch["lang"], batch["text"], strict=True):
+                bits = [np.packbits(x).tobytes() for x in presence(text.as_py())]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(lang, len(bits)), pa.array(bits, "binary"), pa.repeat(1 / len(bits), len(bits))], ["lang", "seen", "share"]
+                )
 
-    sample = known.where(draw < rate).select("lang", "text").mapInArrow(pack, "lang string, seen binary").collect()
+    sample = known.where(draw < rate).select("lang", "text").mapInArrow(pack, "lang string, seen binary, share double").collect()
     if not sample:
         return None
     seen = np.stack([np.unpackbits(np.frombuffer(r.seen, "u1")) for r in sample]).astype(bool)
-    return fit(seen, [r["lang"] for r in sample])
+    return fit(seen, [r["lang"] for r in sample], np.array([r["share"] for r in sample]))
 
 
 def predict(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
@@ -112,6 +118,7 @@ def predict(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
 
     Texts that are null or have no letter are ``und`` with score 0, and so are
     all texts without a model. Of equally likely languages the first in order is given.
+    Repeated rows each get a row, an empty table gives none, and other columns are left out.
     """
 
     def label(batches):
@@ -120,7 +127,7 @@ def predict(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
             names, scores = np.full(len(batch), "und", object), np.zeros(len(batch))
             if model:
                 for at in range(0, len(batch), ROWS_AT_ONCE):
-                    values = np.concatenate([model.values(texts) for texts in slices(batch["text"].slice(at, ROWS_AT_ONCE).to_pylist())])
+                    values = np.concatenate([model.values(texts.to_pylist()) for texts in slices(batch["text"].slice(at, ROWS_AT_ONCE), BYTES_AT_ONCE)])
                     part = slice(at, at + len(values))
                     names[part] = np.array(model.languages, object)[values.argmax(axis=1)]
                     scores[part] = np.clip((values.max(axis=1) + 1) / 2, 0, 1)

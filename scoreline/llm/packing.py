@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,26 +41,25 @@ def token_pieces(docs: DataFrame, vocabulary: str, size: int, end_id: int = 1) -
     counts as empty and gives one piece holding the end id. Rows that share a
     ``doc_id`` are separate documents.
     """
-    end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches):
-        encoder = text_encoder(vocabulary, False)
+        encoder = text_encoder(vocabulary)
         for batch in batches:
             done = 0
-            for texts in slices(batch["text"].to_pylist()):
-                ids = [x + end for x in encoder.encode(texts)]
+            for texts in slices(batch["text"]):
+                ids, offsets = encoder.encode(texts, end_id)
                 rows = [
-                    (done + i, k, at // 4, len(part) // 4, zlib.crc32(part))
-                    for i, whole in enumerate(ids)
-                    for k, at in enumerate(range(0, len(whole), 4 * size))
-                    for part in [whole[at : at + 4 * size]]
+                    (done + i, k, at - first, len(part), zlib.crc32(part))
+                    for i, (first, last) in enumerate(pairwise(offsets.tolist()))
+                    for k, at in enumerate(range(first, last, size))
+                    for part in [ids[at : min(at + size, last)]]
                 ]
                 row, piece, start, length, crc = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].take(pa.array(row)), pa.array(piece, "int32"), pa.array(start, "int64"), pa.array(length, "int64"), pa.array(crc, "int64")],
                     ["doc_id", "piece", "start", "length", "ids_crc32"],
                 )
-                done += len(ids)
+                done += len(texts)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
 

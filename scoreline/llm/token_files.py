@@ -38,22 +38,22 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
     ``doc_id`` come first; rows that share a ``doc_id`` are all written, ordered
     by text. An empty table writes files without rows. Other columns are left out.
     """
-    end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches):
-        encoder = text_encoder(vocabulary, True)
+        encoder = text_encoder(vocabulary)
         for batch in batches:
             done = 0
-            for texts in slices(batch["text"].to_pylist()):
-                ids = [x + end for x in encoder.encode(texts)]
-                sizes = np.fromiter((len(x) // 4 for x in ids), "i4", len(ids))
-                flat = np.frombuffer(b"".join(ids), "<i4")
-                offsets = np.concatenate([[0], np.cumsum(sizes)]).astype("i4")
+            for texts in slices(batch["text"]):
+                ids, offsets = encoder.encode(texts, end_id)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(done, len(ids)), pa.array(sizes), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))],
+                    [
+                        batch["doc_id"].slice(done, len(texts)),
+                        pa.array(np.diff(offsets).astype("i4")),
+                        pa.ListArray.from_arrays(pa.array(offsets.astype("i4")), pa.array(ids.view("<i4"))),
+                    ],
                     ["doc_id", "n_tokens", "ids"],
                 )
-                done += len(ids)
+                done += len(texts)
 
     (
         docs.select(F.col("doc_id").cast("long"), "text")

@@ -1,30 +1,27 @@
-"""Token ids of whole texts, with every distinct piece of text encoded once.
+"""Token ids of whole texts, with every distinct word of a run of texts encoded once.
 
-Byte-pair encoders never merge across the places where their own pattern
-splits a text, so a text can be cut at white space, each distinct piece
-encoded once per worker, and the ids joined. Tokens added to a vocabulary, such as
-``<|endoftext|>``, keep their own id where a text holds them literally, and part what stands around
-them. The ids equal those of encoding the text in one go.
+Byte-pair encoders never merge across the places where their own pattern splits
+a text, and all of them split before the last white-space character in front of
+a word. So texts are cut there, each distinct piece is encoded once, and
+the ids are put together again. They equal those of encoding a text in one go.
 """
 
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-# Characters with the Unicode property White_Space.
-WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# Vocabularies that keep white space: a space belongs to the word after it.
-SPACED = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]")
-# Vocabularies that drop white space.
-UNSPACED = re.compile(f"[^{WHITE}]+")
+BYTES_AT_ONCE = 16 << 20
+PIECES_AT_ONCE = 1000
 
-PIECES_KEPT = 600_000
-CHARS_AT_ONCE = 1_000_000
+WHITE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+# First bytes of the white space outside ASCII: what starts with one of them isn't cut off.
+MAYBE_WHITE = WHITE | np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
 
 def vocabulary_path(name: str) -> str:
@@ -32,53 +29,85 @@ def vocabulary_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def slices(texts: pa.Array, size: int = BYTES_AT_ONCE) -> Iterator[pa.LargeStringArray]:
+    """The texts in order, in runs of at most ``size`` bytes (or one longer text); null reads as empty."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype("i8"))
+    first = 0
+    while first < len(texts):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield texts[first:last]
+        first = last
+
+
+def cut_pieces(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """The texts' pieces in order, and the number of the first piece of each text (with the total at the end)."""
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, "<i8")[texts.offset : texts.offset + len(texts) + 1]
+    data = (data or pa.py_buffer(b"")).slice(offsets[0], offsets[-1] - offsets[0])
+    offsets = offsets - offsets[0]
+    raw = np.frombuffer(data, "u1")
+    starts_piece = WHITE[raw]
+    starts_piece[:-1] &= ~MAYBE_WHITE[raw[1:]]
+    filled = offsets[:-1] < offsets[1:]
+    starts_piece[offsets[1:][filled] - 1] = False  # the last character of a text has no word behind it
+    starts_piece[offsets[:-1][filled]] = True
+    starts = np.append(np.flatnonzero(starts_piece), len(raw)).astype("<i8")
+    return pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), data), np.searchsorted(starts, offsets)
+
+
+def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The stretches of ``values`` that begin at ``starts``, one after another."""
+    ends = np.cumsum(lengths)
+    return values[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
+
+
 class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit token ids."""
+    """Encodes texts with a vocabulary file of the tokenizers library.
+
+    Tokens added to the vocabulary, such as ``<|endoftext|>``, get their own id
+    where a text holds them literally.
+    """
 
-    def __init__(self, path: str, keeps_spaces: bool):
+    def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
-        self._split = (SPACED if keeps_spaces else UNSPACED).findall
-        added = sorted((t.content for t in self._tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
-        self._added = re.compile(f"({'|'.join(map(re.escape, added)) or '(?!)'})")
-        self._ids: dict[str, bytes] = {}
-
-    def _pieces(self, text: str) -> list[str]:
-        first, *rest = self._added.split(text)
-        pieces = self._split(first)
-        for token, stretch in zip(rest[::2], rest[1::2], strict=True):
-            pieces += [token, *self._split(stretch)]
-        return pieces
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [self._pieces(t) for t in texts]
-        new = [piece for piece in set().union(*split) if piece not in self._ids]
-        for piece, encoding in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self._ids[piece] = np.array(encoding.ids, "<u4").tobytes()
-        ids = [b"".join(map(self._ids.__getitem__, pieces)) for pieces in split]
-        if len(self._ids) > PIECES_KEPT:  # the pieces met first hold the frequent ones
-            for piece in new:
-                del self._ids[piece]
-        return ids
+        # An added token parts what stands around it, so it can stand between pieces that are encoded together.
+        added = self._tokenizer.get_added_tokens_decoder()
+        self._mark_id, self._mark = max((number, token.content) for number, token in added.items())
+
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the pieces, each piece's closed by the mark, and where the marks are."""
+        ids = np.array(self._tokenizer.encode(self._mark.join([*pieces, ""]), add_special_tokens=False).ids, "<u4")
+        marks = np.flatnonzero(ids == self._mark_id)
+        if len(marks) != len(pieces):  # a text holds the mark itself
+            each = [[*e.ids, self._mark_id] for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+            ids, marks = np.array([i for e in each for i in e], "<u4"), np.cumsum([len(e) for e in each]) - 1
+        return ids, marks
+
+    def encode(self, texts: pa.LargeStringArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in a row (unsigned 32-bit), each text closed by ``end_id``, and where each text's begin and the last one's end."""
+        pieces, first_piece = cut_pieces(texts)
+        coded = pieces.dictionary_encode()
+        ids, ends, total = [np.empty(0, "<u4")], [np.empty(0, "i8")], 0
+        for at in range(0, len(coded.dictionary), PIECES_AT_ONCE):
+            some, marks = self._encode_pieces(coded.dictionary[at : at + PIECES_AT_ONCE].to_pylist())
+            ids.append(some)
+            ends.append(marks + total)
+            total += len(some)
+        end = np.concatenate(ends)
+        start = np.append(0, end[:-1] + 1)[: len(end)]
+        which = coded.indices.to_numpy()
+        lengths = (end - start)[which]
+        flat = gather(np.concatenate(ids), start[which], lengths)
+        offsets = np.append(0, np.cumsum(lengths))[first_piece]
+        return np.insert(flat, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
 @lru_cache(maxsize=2)
-def text_encoder(path: str, keeps_spaces: bool) -> TextEncoder:
-    """One encoder per worker process and vocabulary; its pieces stay encoded between tasks."""
-    return TextEncoder(path, keeps_spaces)
-
-
-def slices(texts: Iterable[str | None]) -> Iterator[list[str]]:
-    """The texts in order, in lists of bounded total length; null reads as empty."""
-    part: list[str] = []
-    size = 0
-    for text in texts:
-        part.append(text or "")
-        size += len(part[-1])
-        if size >= CHARS_AT_ONCE:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
+def text_encoder(path: str) -> TextEncoder:
+    """One encoder per worker process and vocabulary."""
+    return TextEncoder(path)

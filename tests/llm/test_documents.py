@@ -6,8 +6,10 @@ import random
 import re
 import zlib
 from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -139,20 +141,26 @@ def test_components_of_a_long_chain(spark):
     assert got == {i: min(ids[:200]) for i in ids[:200]} | {i: min(ids[200:]) for i in ids[200:]}
 
 
-@pytest.mark.parametrize(("name", "spaces"), [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
-def test_encoding_by_pieces_equals_encoding_whole_texts(name, spaces):
+def encode(name, texts, end=77):
+    ids, offsets = text_encoder(vocabulary_path(name)).encode(pa.array(texts, pa.large_string()), end)
+    parts = [ids[a:b].tolist() for a, b in pairwise(offsets)]
+    assert [p.pop() for p in parts] == [end] * len(texts)
+    return parts
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoding_by_pieces_equals_encoding_whole_texts(name):
     whole = Tokenizer.from_file(vocabulary_path(name))
     r = random.Random(6)
     signs = [*" \t\n\r\x0b\x1c\x85\xa0 　''sdtabAB.,!É́eΣσ1½<>中\U0001f642‍\0İﬁ", "'s", "'ll", "<|endoftext|>", "<|startoftext|>", "<|endof", "  "]
     texts = ["".join(r.choice(signs) for _ in range(r.randint(0, 15))) for _ in range(3000)]
-    for text, ids in zip(texts, text_encoder(vocabulary_path(name), spaces).encode(texts), strict=True):
-        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
+    for text, ids in zip(texts, encode(name, texts), strict=True):
+        assert ids == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
-@pytest.mark.parametrize(("name", "spaces", "ids"), [("byte_bpe_50k.json", True, [437, 220, 50256, 923]), ("word_bpe_49k.json", False, [806, 49407, 1572])])
-def test_added_tokens_keep_their_id(name, spaces, ids):
-    [got] = text_encoder(vocabulary_path(name), spaces).encode(["end <|endoftext|> start"])
-    assert np.frombuffer(got, "<u4").tolist() == ids
+@pytest.mark.parametrize(("name", "ids"), [("byte_bpe_50k.json", [437, 220, 50256, 923]), ("word_bpe_49k.json", [806, 49407, 1572])])
+def test_added_tokens_keep_their_id(name, ids):
+    assert encode(name, ["end <|endoftext|> start"]) == [ids]
 
 
 def plain_ids(name, text, end):
