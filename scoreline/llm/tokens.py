@@ -41,14 +41,18 @@ def slices(texts: pa.Array, size: int = BYTES_AT_ONCE) -> Iterator[pa.LargeStrin
         first = last
 
 
-def cut_pieces(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
-    """The texts' pieces in order, and the number of the first piece of each text (with the total at the end)."""
+def cut_pieces(texts: pa.LargeStringArray, breaks: np.ndarray = WHITE) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """The texts' pieces in order, and the number of the first piece of each text (with the total at the end).
+
+    A piece begins with a single character of ``breaks`` (a flag per byte), or with its text.
+    """
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, "<i8")[texts.offset : texts.offset + len(texts) + 1]
     data = (data or pa.py_buffer(b"")).slice(offsets[0], offsets[-1] - offsets[0])
     offsets = offsets - offsets[0]
     raw = np.frombuffer(data, "u1")
-    starts_piece = WHITE[raw]
+    starts_piece = breaks[raw]
+    starts_piece[1:] &= ~breaks[raw[:-1]]
     starts_piece[:-1] &= ~MAYBE_WHITE[raw[1:]]
     filled = offsets[:-1] < offsets[1:]
     starts_piece[offsets[1:][filled] - 1] = False  # the last character of a text has no word behind it
