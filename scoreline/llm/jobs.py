@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreline.llm import exact_dedup, language, mixing, near_dedup, neighbours, packing, quality, repeats, text_scores, token_files
+from scoreline.llm import alignment, exact_dedup, language, mixing, near_dedup, neighbours, packing, quality, repeats, text_scores, token_files, toxicity
 from scoreline.llm.tokens import vocabulary_path
 from scoreline.session import new_run_dir
 
@@ -73,3 +73,21 @@ def cut_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def text_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log probability of every document under a model learned from six sevenths of them."""
     return text_scores.scores(table(spark, base_dir, "documents"))
+
+
+TOXIC_FROM = 0.7
+
+
+def toxicity_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity score and offending passages of every document, learned from two thirds of the labels."""
+    docs = table(spark, base_dir, "documents")
+    held_out = fold(F.col("doc_id"), 3) == 1
+    model = toxicity.train(docs, table(spark, base_dir, "labels"), ~held_out)
+    return toxicity.toxicity_scores(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "spans"
+    )
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How a byte-level and a sentencepiece vocabulary cut every document, and how usual the links between their tokens are."""
+    return alignment.align_tokens(table(spark, base_dir, "documents"), vocabulary_path("byte_bpe_50k.json"), vocabulary_path("piece_bpe_32k.model"))
