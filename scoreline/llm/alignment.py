@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +32,9 @@ from scoreline.session import materialize
 
 BLOCK_BYTES = 8 << 20
 PIECES_AT_ONCE = 1000
-LINKS_AT_ONCE = 1_000_000
+LINKS_AT_ONCE = 500_000
 SPACE = np.arange(256) == 32
+SIGNS = pa.array([",", "|", ";"])
 B_BITS = 32  # a pair is A's id above these bits and B's id in them
 
 BLOCK_SCHEMA = """block long, pairs array<long>, holders array<int>, doc_id array<long>, n_a array<long>, n_b array<long>,
@@ -46,6 +49,15 @@ def byte_level_characters() -> dict[str, int]:
     return {chr(b): b for b in seen} | {chr(256 + n): b for n, b in enumerate(hidden)}
 
 
+def columns(pairs: list[tuple[int, int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(pairs), "i8", 2 * len(pairs)).reshape(-1, 2).T
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.append(values[1:] != values[:-1], True)] if len(values) else values
+
+
 def refine(coarse: np.ndarray, closes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Ends of tokens in bytes: as given where a token ``closes`` a character, else counted back from there by token sizes."""
     ends = np.cumsum(sizes)
@@ -83,53 +95,53 @@ class Aligner:
         if b"".join(a_bytes) != raw or b"".join(b_bytes) != raw:
             return None
         characters = np.append(np.flatnonzero((np.frombuffer(raw, "u1") & 0xC0) != 0x80), len(raw))
-        starts, ends = np.array(a.offsets, "i8").T
+        starts, ends = columns(a.offsets)
         a_ends = refine(characters[ends], np.append(starts[1:] >= ends[:-1], True), np.fromiter(map(len, a_bytes), "i8", len(a_bytes)))
-        starts, ends = np.array(b["offsets"], "i8").T + 1
+        starts, ends = columns(b["offsets"]) + 1
         starts[0] = 0  # the space that B adds itself
         b_ends = refine(ends, ends > starts, np.fromiter(map(len, b_bytes), "i8", len(b_bytes)))
         return np.array(a.ids, "i8"), a_ends, np.array(b["ids"], "i8"), b_ends
 
-    def align(self, pieces: list[str]) -> list[tuple]:
-        """Per run of pieces: how many A tokens, B tokens, groups and links each has (or -1, if it has no tokens), its groups as text, its links."""
-        # A piece that ends in a space would grow together with the next one.
-        runs = [[p for p in pieces if p[-1] != " "], *([p] for p in pieces if p[-1] == " ")]
-        found = {}
-        for run in filter(None, runs):
-            whole = self.spans("".join(run))
-            parts = [(run, whole)] if whole or len(run) == 1 else [([p], self.spans(p)) for p in run]
-            for some, spans in parts:
-                found.update(zip(some, describe(some, *spans) if spans else [NO_TOKENS], strict=True))
-        return [found[p] for p in pieces]
+    def align(self, pieces: list[str]) -> Iterator[Aligned]:
+        """What the tokens of consecutive pieces are like. No piece but the last may end in a space, which would grow together with the next one's."""
+        spans = self.spans("".join(pieces))
+        if spans:
+            yield describe(pieces, *spans)
+        elif len(pieces) == 1:
+            yield Aligned(np.array([[-1, 0, 0, 0]]), np.empty(0, "i8"), [b""])
+        else:
+            for piece in pieces:
+                yield from self.align([piece])
 
 
-NO_TOKENS = (-1, 0, 0, b"", np.empty(0, "i8"))
+@dataclass(frozen=True)
+class Aligned:
+    """Per piece, its number of A tokens (-1 if it has no tokens at all), B tokens, groups and links; all links; and per
+    piece its groups as text, each closed by ``;``."""
 
+    sizes: np.ndarray
+    links: np.ndarray
+    groups: list[bytes]
 
-def describe(pieces: list[str], a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray) -> list[tuple]:
-    """Per piece: number of A tokens, B tokens and groups, the groups as text (each closed by ``;``), and the linked pairs."""
+
+def describe(pieces: list[str], a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray) -> Aligned:
     ends = np.cumsum([len(p.encode()) for p in pieces])
-    cuts = np.union1d(a_ends, b_ends)  # between two cuts lies one A token and one B token
+    cuts = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+    again = cuts[1:] == cuts[:-1]
+    groups, cuts = cuts[1:][again], cuts[np.append(~again, True)]
+    # Between two cuts lies one A token and one B token.
     links = (a[np.searchsorted(a_ends, cuts)] << B_BITS) | b[np.searchsorted(b_ends, cuts)]
-    groups = np.intersect1d(a_ends, b_ends, assume_unique=True)
     # A's tokens of a group come before B's.
     side = np.concatenate([np.searchsorted(groups, a_ends) * 2, np.searchsorted(groups, b_ends) * 2 + 1])
     order = np.argsort(side, kind="stable")
     side = np.append(side[order], -1)
     step = side[1:] - side[:-1]
-    sign = np.where(step == 0, ",", np.where((step == 1) & (side[:-1] % 2 == 0), "|", ";"))
-    written = pc.binary_join_element_wise(pa.array(np.concatenate([a, b])[order]).cast("string"), pa.array(sign, "string"), "")
+    sign = SIGNS.take(pa.array(np.where(step == 0, 0, np.where((step == 1) & (side[:-1] % 2 == 0), 1, 2))))
+    written = pc.binary_join_element_wise(pa.array(np.concatenate([a, b])[order]).cast("string"), sign, "")
     text, place = written.buffers()[2].to_pybytes(), np.frombuffer(written.buffers()[1], "<i4")
-
-    def until(of: np.ndarray) -> np.ndarray:
-        return np.append(0, np.searchsorted(of, ends, "right"))
-
-    n_a, n_b, n_groups, n_links = until(a_ends), until(b_ends), until(groups), until(cuts)
-    at = place[n_a + n_b]
-    return [
-        (int(n_a[i + 1] - n_a[i]), int(n_b[i + 1] - n_b[i]), int(n_groups[i + 1] - n_groups[i]), text[at[i] : at[i + 1]], links[n_links[i] : n_links[i + 1]])
-        for i in range(len(pieces))
-    ]
+    until = np.stack([np.searchsorted(of, ends, "right") for of in (a_ends, b_ends, groups, cuts)], axis=1)
+    at = [0, *place[until[:, 0] + until[:, 1]].tolist()]
+    return Aligned(np.diff(until, axis=0, prepend=0), links, [text[i:j] for i, j in pairwise(at)])
 
 
 @lru_cache(maxsize=1)
@@ -174,17 +186,21 @@ def block_of(both: Aligner, doc_id: pa.Array, texts: pa.LargeStringArray) -> dic
     spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), texts, pa.scalar("", pa.large_string())))
     pieces, first = cut_pieces(spaced, SPACE)
     coded = pieces.dictionary_encode()
-    distinct, piece = [], coded.indices.to_numpy()
-    for at in range(0, len(coded.dictionary), PIECES_AT_ONCE):
-        distinct += both.align(coded.dictionary[at : at + PIECES_AT_ONCE].to_pylist())
-    n_a, n_b, n_groups = (np.array([d[i] for d in distinct], "i8") for i in range(3))
+    # Pieces that end in a space come last and one by one.
+    alone = pc.ends_with(coded.dictionary, " ").to_numpy(zero_copy_only=False)
+    order = np.argsort(alone, kind="stable")
+    together = len(order) - int(alone.sum())
+    bounds = [*range(0, together, PIECES_AT_ONCE), *range(together, len(order) + 1)]
+    found = [part for a, b in pairwise(bounds) for part in both.align(coded.dictionary.take(pa.array(order[a:b])).to_pylist())]
+    piece = np.argsort(order)[coded.indices.to_numpy()]
+    n_a, n_b, n_groups, n_links = np.concatenate([np.empty((0, 4), "i8"), *(f.sizes for f in found)]).T
     # A text with a piece that has no tokens has none at all.
-    whole = np.repeat(sums((n_a < 0)[piece], first) == 0, np.diff(first)) if len(distinct) else np.empty(0, bool)
+    whole = np.repeat(sums((n_a < 0)[piece], first) == 0, np.diff(first))
     piece, first = piece[whole], np.append(0, np.cumsum(whole))[first]
-    written = [d[3] for d in distinct]
+    written = [text for f in found for text in f.groups]
     digests = [hashlib.sha256(b"".join([written[i] for i in piece[a:b]])[:-1]).hexdigest() if b > a else "" for a, b in pairwise(first.tolist())]
-    pairs, link = np.unique(np.concatenate([np.empty(0, "i8"), *(d[4] for d in distinct)]), return_inverse=True)
-    first_link = np.append(0, np.cumsum([len(d[4]) for d in distinct])).astype("i8")
+    pairs, link = np.unique(np.concatenate([np.empty(0, "i8"), *(f.links for f in found)]), return_inverse=True)
+    first_link = np.append(0, np.cumsum(n_links))
     return {
         "pairs": pairs,
         "holders": holders(piece, first, link, first_link, len(pairs)),
@@ -210,9 +226,9 @@ def holders(piece: np.ndarray, first: np.ndarray, link: np.ndarray, first_link:
         until = max(at + 1, int(np.searchsorted(ends, ends[at] + LINKS_AT_ONCE, "right")) - 1)
         here = piece[first[at] : first[until]]
         text = np.repeat(np.arange(until - at), np.diff(first[at : until + 1]))
-        once = np.unique(text * len(sizes) + here)  # each piece once a text
+        once = distinct(text * len(sizes) + here)  # each piece once a text
         text, here = np.divmod(once, max(len(sizes), 1))
-        held = np.unique(np.repeat(text, sizes[here]) * pairs + gather(link, first_link[here], sizes[here]))
+        held = distinct(np.repeat(text, sizes[here]) * pairs + gather(link, first_link[here], sizes[here]))
         found += np.bincount(held % max(pairs, 1), minlength=pairs)
         at = until
     return found
