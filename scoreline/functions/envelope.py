@@ -1,14 +1,13 @@
 """Change-envelope parsing.
 
 A change message's value is JSON ``{"payload": {"before", "after", "source",
-"transaction", "op", "ts_ms"}}``. We parse it once with ``from_json`` and a
-declared schema per table, which takes every value as text; malformed text is caught in a corrupt-record column
-instead of turning into a row of nulls.
-
-Validity: a non-null value is valid when it is JSON with a ``payload`` object
-whose ``op`` is one of r, c, u, d. Otherwise it is a reject with reason
-``bad_json`` (not JSON at all) or ``bad_envelope``. A null value is a
-tombstone and neither valid nor rejected.
+"op", ...}}``. We parse it once with ``from_json`` and a declared schema per
+table, which takes every value as text.
+
+Validity: a non-null value is valid when it is one JSON document with a ``payload``
+object whose ``op`` is one of r, c, u, d. Otherwise it is a reject with reason
+``bad_json`` (not JSON, or more than one document) or ``bad_envelope``. A null value is a
+tombstone and neither valid nor rejected. A row image that isn't an object reads as null.
 """
 
 from __future__ import annotations
@@ -21,30 +20,11 @@ from scoreline.functions.coerce import coerce_double, coerce_integer
 from scoreline.specs import CHANGE_TOPIC_PREFIX, TableSpec
 
 VALID_OPS = ("r", "c", "u", "d")
-CORRUPT = "_corrupt"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Where the source's log has the event; its other fields aren't needed.
 SOURCE_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.StringType()),
-        T.StructField("connector", T.StringType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("ts_ms", T.StringType()),
-        T.StructField("snapshot", T.StringType()),
-        T.StructField("db", T.StringType()),
-        T.StructField("sequence", T.StringType()),
-        T.StructField("schema", T.StringType()),
-        T.StructField("table", T.StringType()),
-        T.StructField("change_lsn", T.StringType()),
-        T.StructField("commit_lsn", T.StringType()),
-        T.StructField("event_serial_no", T.StringType()),
-    ]
-)
-TRANSACTION_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("total_order", T.StringType()),
-        T.StructField("data_collection_order", T.StringType()),
-    ]
+    [T.StructField(name, T.StringType()) for name in ("ts_ms", "change_lsn", "commit_lsn", "event_serial_no")]
 )
 
 
@@ -55,12 +35,10 @@ def envelope_schema(spec: TableSpec) -> T.StructType:
             T.StructField("before", wire),
             T.StructField("after", wire),
             T.StructField("source", SOURCE_SCHEMA),
-            T.StructField("transaction", TRANSACTION_SCHEMA),
             T.StructField("op", T.StringType()),
-            T.StructField("ts_ms", T.StringType()),
         ]
     )
-    return T.StructType([T.StructField("payload", payload), T.StructField(CORRUPT, T.StringType())])
+    return T.StructType([T.StructField("payload", payload)])
 
 
 def table_of_topic(topic: Column) -> Column:
@@ -84,22 +62,21 @@ def parse_envelopes(messages: DataFrame, spec: TableSpec) -> DataFrame:
 
     ``reject_reason`` is null for valid events and for tombstones.
     """
-    env = F.from_json(
-        F.col("value_text"), envelope_schema(spec), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-    )
-    parsed = messages.withColumn("env", env)
-    is_corrupt = F.col(f"env.{CORRUPT}").isNotNull()
-    # A corrupt flag can also come from a well-formed document whose fields do
-    # not fit the schema; only text that is not JSON at all is bad_json.
-    not_json = is_corrupt & F.get_json_object(F.col("value_text"), "$").isNull()
-    payload_ok = F.coalesce(F.col("env.payload.op").isin(*VALID_OPS), F.lit(False))
+    # Spark's parser ignores what follows a document. Inside an array, a document is followed by
+    # the second element only if nothing else stands behind it.
+    listed = F.concat(F.lit("["), F.col("value_text"), F.lit(",null]"))
+    parsed = messages.withColumn("_documents", F.from_json(listed, T.ArrayType(envelope_schema(spec)), STRICT_JSON))
+    fits = F.coalesce(F.size("_documents") == 2, F.lit(False))
+    # Documents of another shape don't fit the schema; whether text is JSON at all is asked for these only.
+    is_json = F.coalesce(F.size(F.try_variant_get(F.try_parse_json(listed), "$", "array<variant>")) == 2, F.lit(False))
+    env = F.when(fits, F.get("_documents", F.lit(0)))
+    payload_ok = F.coalesce(env.getField("payload").getField("op").isin(*VALID_OPS), F.lit(False))
     reason = (
-        F.when(F.col("value").isNull(), F.lit(None).cast("string"))
-        .when(not_json, F.lit("bad_json"))
-        .when(is_corrupt | ~payload_ok, F.lit("bad_envelope"))
-        .otherwise(F.lit(None).cast("string"))
+        F.when(F.col("value").isNull() | payload_ok, F.lit(None).cast("string"))
+        .when(fits | is_json, F.lit("bad_envelope"))
+        .otherwise(F.lit("bad_json"))
     )
-    return parsed.withColumn("reject_reason", reason)
+    return parsed.select(*messages.columns, env.alias("env"), reason.alias("reject_reason"))
 
 
 def epoch_millis_to_timestamp(col: Column) -> Column:
@@ -107,17 +84,16 @@ def epoch_millis_to_timestamp(col: Column) -> Column:
     return F.timestamp_millis(col)
 
 
+def typed_value(image: Column, spec: TableSpec, name: str) -> Column:
+    """One value of a wire row image in its column's type; numbers may come as text, times as epoch milliseconds."""
+    value, kind = image.getField(name), spec.schema[name].dataType
+    if name in spec.epoch_millis_columns:
+        return epoch_millis_to_timestamp(coerce_integer(value))
+    if isinstance(kind, T.LongType):
+        return coerce_integer(value)
+    return coerce_double(value) if isinstance(kind, T.DoubleType) else value
+
+
 def typed_image(image: Column, spec: TableSpec) -> Column:
-    """A wire row image with each value in its column's type; numbers may come as text.
-    Epoch milliseconds become timestamps."""
-    fields = []
-    for f in spec.schema.fields:
-        value = image.getField(f.name)
-        if f.name in spec.epoch_millis_columns:
-            value = epoch_millis_to_timestamp(coerce_integer(value))
-        elif isinstance(f.dataType, T.LongType):
-            value = coerce_integer(value)
-        elif isinstance(f.dataType, T.DoubleType):
-            value = coerce_double(value)
-        fields.append(value.alias(f.name))
-    return F.when(image.isNotNull(), F.struct(*fields))
+    """A whole wire row image with each value in its column's type."""
+    return F.when(image.isNotNull(), F.struct(*[typed_value(image, spec, name).alias(name) for name in spec.columns]))

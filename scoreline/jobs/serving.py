@@ -12,6 +12,7 @@ from scoreline.plans import notices as notice_plans
 from scoreline.session import new_run_dir
 from scoreline.sinks.notices import NoticeLog
 from scoreline.sinks.serving import ServingTable
+from scoreline.sinks.stored import ScoreStore
 from scoreline.sources.tables import QuizTables, read_broker_stream, table_path
 from scoreline.streaming.refresh import USER_COLUMNS, USER_SCORES_SCHEMA, CacheRefresher, ScoreRefresher, ScoreRefreshJob
 
@@ -64,11 +65,11 @@ def ranking_read_latency(spark: SparkSession, base_dir: str) -> DataFrame:
     to Spark's driver process); the timings are summarised like the latency report, with
     the gain of each path over recomputing.
     """
-    root, serving, views = _refresh_all(spark, base_dir, "ranking_read_latency")
-    stored_path = f"{root}/scores/user_scores"
+    root, serving, _ = _refresh_all(spark, base_dir, "ranking_read_latency")
+    stored = ScoreStore(spark, f"{root}/scores").table("user_scores")
     paths = {
         "recompute": lambda: relational_ranking(spark, base_dir),
-        "stored_ranking": lambda: spark.read.parquet(stored_path).select("userId", "roundId", "groupId", "rank"),
+        "stored_ranking": lambda: stored.read(USER_SCORES_SCHEMA).select("userId", "roundId", "groupId", "rank"),
         "serving_table": lambda: serving.scan_prefix(USER_PREFIX),
     }
     timings = []

@@ -20,12 +20,14 @@ idempotent: applying a batch twice, or in any split, gives the same state.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scoreline.functions.coerce import coerce_integer
-from scoreline.functions.envelope import typed_image
+from scoreline.functions.envelope import typed_image, typed_value
 from scoreline.specs import TableSpec
 
 POSITION = "_pos"
@@ -63,12 +65,11 @@ def history_rows(parsed: DataFrame, spec: TableSpec) -> DataFrame:
     the operation, the log position and the broker coordinates."""
     payload = F.col("env.payload")
     op = payload.getField("op")
-    before = typed_image(payload.getField("before"), spec)
-    after = typed_image(payload.getField("after"), spec)
-    image = F.when(op == "d", before).otherwise(after)
+    before = payload.getField("before")
+    image = F.when(op == "d", before).otherwise(payload.getField("after"))
     source = payload.getField("source")
     return parsed.select(
-        *[image.getField(c).alias(c) for c in spec.columns],
+        *[typed_value(image, spec, c).alias(c) for c in spec.columns],
         op.alias("op"),
         source.getField("commit_lsn").alias("commit_lsn"),
         source.getField("change_lsn").alias("change_lsn"),
@@ -78,7 +79,7 @@ def history_rows(parsed: DataFrame, spec: TableSpec) -> DataFrame:
         "partition",
         "offset",
         "timestamp",
-        F.when(op == "u", before).alias("before"),
+        F.when(op == "u", typed_image(before, spec)).alias("before"),
         F.to_date("timestamp").alias("ingest_date"),
     )
 
@@ -133,11 +134,7 @@ def reduce_state(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 def combine_state(spec: TableSpec):
     """Merge rule of a state table: stored and new contributions reduce together."""
-
-    def combine(old: DataFrame, new: DataFrame) -> DataFrame:
-        return reduce_state(old.unionByName(new), spec)
-
-    return combine
+    return partial(reduce_state, spec=spec)
 
 
 def live_rows(state: DataFrame, spec: TableSpec) -> DataFrame:

@@ -4,8 +4,8 @@ A table is a folder of immutable parts and a log. A merge writes its rows as
 one new part and then publishes the new list of parts as the next log entry,
 which appears whole or not at all. Readers take the newest entry. A job that dies at
 any moment leaves the table as it was, with at most an unlisted part; running
-it again adds the same rows, which changes nothing. Reading combines the listed
-parts, oldest first. When there are many, a merge writes them as one.
+it again adds the same rows, which changes nothing. Reading reduces the rows of all listed
+parts at once, so it takes one shuffle however many there are. When there are many, a merge writes them as one.
 
 Parts that are no longer listed stay in the folder, since readers may still use
 them. One job at a time writes to a table.
@@ -24,12 +24,14 @@ from pyspark.sql import types as T
 from scoreline.sinks.files import list_names, read_text, write_whole
 
 MOST_PARTS = 8
+PART = "_part"
 
 
 class KeyedTable:
-    """``combine(older, newer)`` gives the rows that two parts stand for together."""
+    """``combine`` gives the rows that several parts stand for together. It gets those of all parts, with the number
+    of each row's part in the column ``_part`` (newer ones are higher), and need not return that column."""
 
-    def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame, DataFrame], DataFrame]):
+    def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame]):
         self.spark = spark
         self.path = path.rstrip("/")
         self.combine = combine
@@ -52,7 +54,10 @@ class KeyedTable:
         return part
 
     def _combined(self, parts: list[str], schema: T.StructType) -> DataFrame:
-        return reduce(self.combine, [self.spark.read.schema(schema).parquet(f"{self.path}/{part}") for part in parts])
+        rows = [self.spark.read.schema(schema).parquet(f"{self.path}/{part}") for part in parts]
+        if len(rows) == 1:
+            return rows[0]
+        return self.combine(reduce(DataFrame.union, [r.withColumn(PART, F.lit(n)) for n, r in enumerate(rows)])).select(*schema.names)
 
     def read(self, schema: T.StructType) -> DataFrame:
         """The table's rows; none if nothing was ever stored."""
@@ -71,14 +76,13 @@ class KeyedTable:
         self._publish(parts)
 
 
-def replace_matching(key: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Combine rule of a result merge: new rows replace stored rows with the same key
-    (null-safe), new keys are inserted and unmatched stored rows are kept."""
+def replace_matching(key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Combine rule of a result merge: new rows replace stored rows with the same key (nulls are equal), new keys are
+    inserted and unmatched stored rows are kept. A key stands in a part once."""
 
-    def combine(old: DataFrame, new: DataFrame) -> DataFrame:
-        renamed = new.select(*[F.col(k).alias(f"_n_{k}") for k in key])
-        cond = [old[k].eqNullSafe(renamed[f"_n_{k}"]) for k in key]
-        kept = old.join(renamed, cond, "left_anti")
-        return kept.unionByName(new.select(*old.columns))
+    def combine(rows: DataFrame) -> DataFrame:
+        others = [c for c in rows.columns if c not in (*key, PART)]
+        newest = rows.groupBy(*key).agg(F.max_by(F.struct(*others), PART).alias("_newest"))
+        return newest.select(*key, "_newest.*")
 
     return combine

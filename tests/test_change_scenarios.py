@@ -103,6 +103,10 @@ def run_a(spark):
     m.event("answers", "c", after=sixth, at=m.positions[(101, 2, 50.0)])
     m.raw("answers", "{oops")  # malformed on purpose
     m.raw("answers", json.dumps({"schema": {"type": "struct"}}))  # JSON without a payload, made up
+    valid = json.dumps({"payload": {"op": "c", "after": ans(7, 77, 5.0, 99), "source": {}}})
+    m.raw("answers", valid + valid)  # two documents in one message
+    m.raw("answers", valid.replace('"', "'"))
+    m.raw("answers", "  ")
     m.drop(os.path.join(folder, "landing"), "drop-1.parquet")
     return ingest(spark, folder)
 
@@ -124,11 +128,12 @@ def test_delete_tombstone_collision_and_late_redelivery(run_a):
 
 def test_rejects_and_millisecond_times(run_a):
     reasons = sorted(r["reason"] for r in run_a.read_rejects().collect())
-    assert reasons == ["bad_envelope", "bad_json"]
+    assert reasons == ["bad_envelope", *["bad_json"] * 4]
+    assert run_a.current(ANSWERS).where("userId = 77").isEmpty()
     times = {r["answerDatetime"] for r in run_a.current(ANSWERS).where("userId = 23").collect()}
     assert times == {dt.datetime(2026, 3, 1, 1, 39)}
     summary = {r["table_name"]: r for r in run_a.summary().collect()}
-    assert summary["answers"]["rejected_rows"] == 2
+    assert summary["answers"]["rejected_rows"] == 5
 
 
 def test_correction_group_move_and_weight_change(spark):

@@ -3,6 +3,8 @@ for the test."""
 
 import json
 
+from conftest import sf_dir
+from scoreline.jobs import serving
 from scoreline.plans.serving import decimal_text
 from scoreline.sinks.notices import NoticeLog
 from scoreline.streaming.refresh import CacheRefresher
@@ -39,6 +41,14 @@ def test_refresh_replaces_each_namespace_whole(spark, scratch):
     assert len(timings) == 2 and all(int(t["value"]) > 0 for t in timings)
 
 
+def test_every_way_to_read_the_ranking_is_timed(spark, monkeypatch):
+    monkeypatch.setattr(serving, "READ_REPEATS", 2)
+    timed = {r.stage: r for r in serving.ranking_read_latency(spark, sf_dir("sf0.001")).collect()}
+    assert set(timed) == {"recompute", "stored_ranking", "serving_table"}
+    assert all(r.mean_us > 0 and r.gain_over_recompute > 0 for r in timed.values())
+    assert timed["recompute"].gain_over_recompute == 1
+
+
 def test_scores_keep_every_digit(spark):
     texts = {0.0: "0", 100.0: "100", 0.25: "0.25", 1e-5: "0.00001", -1.2345678901234566e-7: "-0.00000012345678901234566",
              1e7: "10000000", 123456789.5: "123456789.5", -2.5e21: "-2500000000000000000000"}
