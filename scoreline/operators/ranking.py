@@ -13,8 +13,12 @@ we compute it from counts instead:
 4. rank = 1 + rows in higher buckets + rows with a higher score in the same
    bucket; a null score ranks after every number.
 
+Buckets are narrow for low scores and wider for high ones, so there are a few
+thousand of them whatever the scores' range.
+
 The rank table has one row per distinct score; it is joined back on
-(partition, score). Ties share a rank and leave a gap, as ``rank()`` does.
+(partition, score). A score that very many rows share is joined in several
+parts, so that no task gets all of them. Ties share a rank and leave a gap, as ``rank()`` does.
 """
 
 from __future__ import annotations
@@ -26,6 +30,15 @@ from pyspark.sql import functions as F
 
 from scoreline.session import materialize
 
+# Rows of one score that a task joins at a time. As each hot score has more, there are few of them.
+ROWS_PER_SCORE = 1_000_000
+BUCKETS_PER_E_FOLD = 512
+
+
+def score_bucket(score: Column) -> Column:
+    """A bucket number that never falls as the score rises."""
+    return F.floor(F.signum(score) * F.log1p(F.abs(score)) * BUCKETS_PER_E_FOLD)
+
 
 def _null_safe_join(
     left: DataFrame, right: DataFrame, cols: Sequence[str], suffix: str, how: str = "inner"
@@ -42,7 +55,6 @@ def competition_rank(
     partition_by: Sequence[str] = (),
     out: str = "rank",
     decimals: int = 6,
-    bucket_width: float = 1.0,
     materialize_input: bool = True,
 ) -> DataFrame:
     """Add ``out``: 1 + rows of the same partition with a strictly greater score.
@@ -56,9 +68,7 @@ def competition_rank(
     score_col = F.col(score) if isinstance(score, str) else score
     if not parts:
         whole = df.withColumn("_rank_all", F.lit(0))
-        ranked_all = competition_rank(
-            whole, score_col, ["_rank_all"], out, decimals, bucket_width, materialize_input
-        )
+        ranked_all = competition_rank(whole, score_col, ["_rank_all"], out, decimals, materialize_input)
         return ranked_all.drop("_rank_all")
     keyed = df.withColumn("_rank_score", F.round(score_col, decimals))
     if materialize_input:
@@ -66,7 +76,7 @@ def competition_rank(
 
     # One row per distinct score; hot scores collapse in the map-side partial aggregate.
     counts = keyed.groupBy(*parts, "_rank_score").agg(F.count(F.lit(1)).alias("_rank_n"))
-    counts = counts.withColumn("_rank_bucket", F.floor(F.col("_rank_score") / F.lit(bucket_width)))
+    counts = counts.withColumn("_rank_bucket", score_bucket(F.col("_rank_score")))
     # Within a (partition, bucket): rows above each distinct score, and the bucket's size.
     in_bucket = Window.partitionBy(*parts, "_rank_bucket")
     above_in_bucket = in_bucket.orderBy(F.col("_rank_score").desc()).rowsBetween(Window.unboundedPreceding, -1)
@@ -74,6 +84,7 @@ def competition_rank(
         *parts,
         "_rank_bucket",
         "_rank_score",
+        "_rank_n",
         F.coalesce(F.sum("_rank_n").over(above_in_bucket), F.lit(0)).alias("_rank_above_s"),
         F.sum("_rank_n").over(in_bucket).alias("_rank_bn"),
     )
@@ -90,8 +101,17 @@ def competition_rank(
         *parts,
         "_rank_score",
         (F.lit(1) + F.col("_rank_above_b") + F.col("_rank_above_s")).cast("int").alias(out),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.floor(F.col("_rank_n") / ROWS_PER_SCORE))).alias("_rank_deal"),
+    )
+    # At most one row per ROWS_PER_SCORE rows of the input.
+    hot = counts.where(F.col("_rank_n") >= ROWS_PER_SCORE).select(
+        *parts, "_rank_score", (F.floor(F.col("_rank_n") / ROWS_PER_SCORE) + 1).alias("_rank_deals")
+    )
+    dealt = _null_safe_join(keyed, F.broadcast(hot), [*parts, "_rank_score"], "_h", "left").withColumn(
+        "_rank_deal", F.pmod(F.xxhash64(*df.columns), F.coalesce("_rank_deals", F.lit(1)))
     )
-    return _null_safe_join(keyed, rank_table, [*parts, "_rank_score"], "_k").drop("_rank_score")
+    ranked = _null_safe_join(dealt, rank_table, [*parts, "_rank_score", "_rank_deal"], "_k")
+    return ranked.select(*df.columns, out)
 
 
 def top_n(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:

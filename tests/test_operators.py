@@ -3,6 +3,7 @@
 import datetime as dt
 
 from scoreline.functions.keys import cache_key, key_concat, row_key
+from scoreline.operators import ranking
 from scoreline.operators.dedup import best_per_key, latest_per_key
 from scoreline.operators.lookup import lookup_nested, unwind
 from scoreline.operators.ranking import competition_rank
@@ -71,3 +72,21 @@ def test_keys(spark):
     assert rows[1]["composite"] is None
     assert rows[0]["plain"] == rows[1]["plain"] == "123"
     assert rows[0]["cache"] == "userScores:1:23"
+
+
+def test_scores_that_most_rows_share_are_joined_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "ROWS_PER_SCORE", 10)
+    rows = [(n, "all equal", 5.0) for n in range(200)] + [(n, "mixed", None if n < 40 else float(n // 50)) for n in range(200)]
+    ranked = competition_rank(spark.createDataFrame(rows, "id int, p string, s double"), "s", ["p"])
+    got = {(r.p, r.id): r["rank"] for r in ranked.collect()}
+    assert len(got) == 400 and all(got["all equal", n] == 1 for n in range(200))
+    assert [got["mixed", n] for n in (199, 149, 99, 45, 0)] == [1, 51, 101, 151, 161]
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert "_rank_deal" in plan.split("Join")[1].split("\n")[0]  # one score's rows have several join keys
+
+
+def test_buckets_follow_the_scores(spark):
+    values = [-1e300, -7.5, -1e-6, 0.0, 1e-6, 0.5, 3.0, 499.999999, 500.0, 1e9, 1e9 + 1, 1e300]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    buckets = [r.b for r in df.orderBy("v").select(ranking.score_bucket(df.v).alias("b")).collect()]
+    assert buckets == sorted(buckets) and len(set(buckets)) > 6

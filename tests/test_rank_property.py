@@ -9,7 +9,7 @@ from scoreline.operators.ranking import competition_rank
 scores = st.one_of(
     st.none(),
     st.integers(min_value=-3, max_value=3).map(float),
-    st.floats(min_value=-50, max_value=50, allow_nan=False).map(lambda x: round(x, 6)),
+    st.floats(min_value=-50, max_value=50, allow_nan=False, allow_subnormal=False).map(lambda x: round(x, 6)),
 )
 rows = st.lists(st.tuples(st.sampled_from(["a", "b", None]), scores), min_size=1, max_size=30)
 
@@ -18,7 +18,7 @@ rows = st.lists(st.tuples(st.sampled_from(["a", "b", None]), scores), min_size=1
 @given(data=rows)
 def test_rank_matches_brute_force(spark, data):
     df = spark.createDataFrame([(i, p, s) for i, (p, s) in enumerate(data)], "id int, p string, s double")
-    got = {r["id"]: r["rank"] for r in competition_rank(df, "s", ["p"], bucket_width=0.5).collect()}
+    got = {r["id"]: r["rank"] for r in competition_rank(df, "s", ["p"]).collect()}
     for i, (p, s) in enumerate(data):
         peers = [x for q, x in data if q == p]
         if s is None:
