@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreline.jobs.cdc import run_ingest
+from scoreline.plans import scores
 from scoreline.session import new_run_dir
 from scoreline.sinks.notices import notice_stream
+from scoreline.specs import ACTIVITIES, ANSWERS, ROUNDS
 from scoreline.streaming.ingest import NOTICE_SCHEMA
 from scoreline.streaming.refresh import CacheRefreshJob, IncrementalLeaderboard, IncrementalRoundScores, ScoreRefreshJob, state_tables
 
@@ -56,3 +58,9 @@ def incremental_score_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     keeper = IncrementalRoundScores(spark, f"{root}/round_scores")
     run_ingest(spark, base_dir, job="incremental_score_refresh-ingest", hooks=[keeper])
     return keeper.read()
+
+
+def scores_at_answer_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Changes -> round leaderboard that later changes of weights and bonuses don't rewrite."""
+    job = run_ingest(spark, base_dir, tables=(ROUNDS, ACTIVITIES, ANSWERS), job="scores_at_answer_time")
+    return scores.scores_at_answer_time(job.current(ANSWERS), job.read_history(ACTIVITIES), job.read_history(ROUNDS))

@@ -24,6 +24,8 @@ from scoreline.functions.numeric import exact_sum, from_fixed_point, guarded_rat
 from scoreline.operators.dedup import best_per_key
 from scoreline.operators.lookup import lookup_nested
 from scoreline.operators.ranking import competition_rank
+from scoreline.operators.validity import in_force, time_span, versions
+from scoreline.plans.cdc import position
 from scoreline.sources.tables import QuizTables
 
 SCORE_DECIMALS = 6
@@ -185,3 +187,40 @@ def best_attempt_rows(answers: DataFrame) -> DataFrame:
 def distinct_answers(answers: DataFrame) -> DataFrame:
     """Answers with exact repeated rows collapsed (nulls compare equal)."""
     return answers.dropDuplicates()
+
+
+def scores_at_answer_time(answers: DataFrame, activity_history: DataFrame, round_history: DataFrame) -> DataFrame:
+    """Round leaderboard under the rules that held when each answer was given.
+
+    An answer takes its weight and round from the activity as it was then, and the bonus from that round as it was then. Of a
+    user's answers to an activity the best counts, or the earliest of equally good ones. Terms may have different bonuses, so each is
+    multiplied by its own before they are added up; one unknown bonus makes the score unknown.
+    """
+
+    def history(rows: DataFrame, key: str, *columns: str) -> DataFrame:
+        image = F.struct(*columns)
+        before = F.when(F.col("before").isNotNull(), F.struct(*[F.col(f"before.{c}").alias(c) for c in columns]))
+        return versions(rows.where(F.col(key).isNotNull()), key, F.col("source_ts_ms"), position(), F.col("op") == "d", image, before)
+
+    timed = answers.where(F.col("answerDatetime").isNotNull()).withColumn("given", F.unix_millis("answerDatetime"))
+    timed = timed.select("userId", "activityId", "scoreOfAccuracy", "given")
+    span = time_span(timed, "given")
+    placed = in_force(timed, "given", span, history(activity_history, "activityId", "roundId", "activityWeight"), "activityId", ["roundId", "activityWeight"])
+    ruled = in_force(placed, "given", span, history(round_history, "roundId", "roundScoreBonus"), "roundId", ["roundScoreBonus"])
+    best = ruled.groupBy("userId", "activityId").agg(
+        F.max(F.struct("scoreOfAccuracy", (-F.col("given")).alias("earliest"), "roundId", "activityWeight", "roundScoreBonus")).alias("best")
+    )
+    term = F.col("best.scoreOfAccuracy") * F.col("best.activityWeight")
+    bonus = F.col("best.roundScoreBonus")
+    sums = best.groupBy("userId", F.col("best.roundId").alias("roundId")).agg(
+        exact_sum(term, SCORE_DECIMALS).alias("_s"),
+        exact_sum(F.col("best.activityWeight"), SCORE_DECIMALS).alias("_w"),
+        exact_sum(term * bonus, SCORE_DECIMALS).alias("_b"),
+        F.coalesce(F.bool_or(term.isNotNull() & bonus.isNull()), F.lit(False)).alias("_unknown"),
+    )
+    score = (
+        F.when((F.col("_s") == 0) | (F.col("_w") == 0), F.lit(0.0))
+        .when(~F.col("_unknown"), F.try_divide(F.col("_b").cast("double"), F.col("_w")))
+    )
+    scored = sums.select("userId", "roundId", score.alias("roundScore"))
+    return competition_rank(scored, "roundScore", ["roundId"], "rank", SCORE_DECIMALS).select("userId", "roundId", "roundScore", "rank")

@@ -46,7 +46,7 @@ class ServingTable:
             (
                 copy.where(F.col("namespace") == ns)
                 .drop("namespace")
-                .coalesce(1)
+                .hint("rebalance")
                 .write.mode("overwrite")
                 .parquet(self.namespace_path(ns))
             )

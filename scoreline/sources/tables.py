@@ -69,17 +69,23 @@ def read_broker_dump(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in BROKER_SCHEMA.fields])
 
 
+BATCH_BYTES = 16 << 30  # a micro-batch's share of a backlog
+
+
 def read_broker_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A broker dump landed as Parquet files, read as a stream from the earliest file.
 
     ``path`` is a folder of drops or a glob naming files. This is the offline
     stand-in for ``spark.readStream.format("kafka")``, which yields the same
-    six columns (see ``kafka_stream``).
+    six columns (see ``kafka_stream``). A backlog is read in micro-batches of about ``BATCH_BYTES``,
+    or of ``max_files_per_trigger`` files.
     """
     ensure_utc(spark)
     reader = spark.readStream.schema(BROKER_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     if path_is_file(spark, path):
         # The file source watches folders; watch the parent for this one name.
         parent, _, name = path.rstrip("/").rpartition("/")

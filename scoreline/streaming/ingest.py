@@ -4,7 +4,8 @@ One streaming query reads every table topic (Kafka, or landed broker files
 with the same columns) and hands each micro-batch to ``IngestJob.process``,
 which writes, in order:
 
-1. rejects  - messages that are not valid envelopes, with their text;
+1. rejects  - messages that are not valid envelopes, with their text, partitioned like
+              the history;
 2. history  - one folder per table, partitioned by ``ingest_date`` (UTC date of
               broker time) and ``batch_id``;
 3. state    - one keyed table per table (see ``KeyedTable``);
@@ -56,6 +57,7 @@ REJECTS_SCHEMA = T.StructType(
         T.StructField("timestamp", T.TimestampType()),
         T.StructField("raw_value", T.StringType()),
         T.StructField("reason", T.StringType()),
+        T.StructField("ingest_date", T.DateType()),
         T.StructField("batch_id", T.LongType()),
     ]
 )
@@ -197,20 +199,35 @@ class IngestJob:
                 "timestamp",
                 F.col("value_text").alias("raw_value"),
                 F.col("reject_reason").alias("reason"),
+                F.to_date("timestamp").alias("ingest_date"),
             )
             rejects = r if rejects is None else rejects.unionByName(r)
-        earlier = self.read_rejects().where(F.col("batch_id") != batch_id).select(*BROKER_COORDS)
-        fresh = self._stage(
-            rejects.join(earlier, BROKER_COORDS, "left_anti").withColumn("batch_id", F.lit(batch_id).cast("long")),
-            "rejects",
-            batch_id,
-        ).hint("rebalance")
+        if path_exists(self.spark, self.layout.rejects):
+            rejects = self._without_earlier(rejects, self.read_rejects(), batch_id)
+        self._write_by_date(rejects, "rejects", self.layout.rejects, batch_id)
+
+    def _without_earlier(self, rows: DataFrame, stored: DataFrame, batch_id: int) -> DataFrame:
+        """Leave out messages that an earlier batch stored.
+
+        The batch's dates (a few days; a long backfill, a few hundred) become a
+        literal list, so only those partitions are read.
+        """
+        dates = [r[0] for r in rows.select("ingest_date").distinct().collect()]
+        earlier = stored.where((F.col("batch_id") != batch_id) & F.col("ingest_date").isin(dates))
+        return rows.join(earlier.select(*BROKER_COORDS), BROKER_COORDS, "left_anti")
+
+    def _write_by_date(self, rows: DataFrame, name: str, path: str, batch_id: int) -> DataFrame:
+        """Replace this batch's part of a table partitioned by date and batch; returns the rows."""
+        staged = self._stage(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), name, batch_id)
+        # Rebalance by date: one file per date and batch, large dates split.
         (
-            fresh.write.mode("overwrite")
+            staged.hint("rebalance", "ingest_date")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.layout.rejects)
+            .partitionBy("ingest_date", "batch_id")
+            .parquet(path)
         )
+        return staged
 
     def _stage(self, rows: DataFrame, name: str, batch_id: int) -> DataFrame:
         """Write ``rows`` to this batch's staging folder and continue from the copy.
@@ -228,24 +245,8 @@ class IngestJob:
         path = self.layout.history(spec)
         rows = history_rows(valid, spec)
         if path_exists(self.spark, path):
-            # The batch's dates (a few days; a long backfill, a few hundred)
-            # become a literal list, so only those history partitions are read.
-            dates = [r[0] for r in rows.select("ingest_date").distinct().collect()]
-            earlier = (
-                self.read_history(spec)
-                .where((F.col("batch_id") != batch_id) & F.col("ingest_date").isin(dates))
-                .select(*BROKER_COORDS)
-            )
-            rows = rows.join(earlier, BROKER_COORDS, "left_anti")
-        staged = self._stage(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), f"history-{spec.name}", batch_id)
-        # Rebalance by date: one file per date and batch, large dates split.
-        (
-            staged.hint("rebalance", "ingest_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("ingest_date", "batch_id")
-            .parquet(path)
-        )
+            rows = self._without_earlier(rows, self.read_history(spec), batch_id)
+        staged = self._write_by_date(rows, f"history-{spec.name}", path, batch_id)
         return staged.select(*[f.name for f in history_schema(spec).fields])
 
     def _write_notices(self, counts: list[DataFrame], batch_id: int) -> None:

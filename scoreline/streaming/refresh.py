@@ -211,8 +211,7 @@ class IncrementalRoundScores:
             answers.select(F.col("before.activityId").alias("activityId"))
         )
         answer_rounds = answer_acts.join(activities_now.select("activityId", "roundId"), "activityId").select("roundId")
-        was = self.places.read(PLACES_SCHEMA).withColumnRenamed("roundId", "was")
-        moved = was.join(activities_now.select("activityId", "roundId"), "activityId", "full").where(~F.col("was").eqNullSafe(F.col("roundId")))
+        moved = self._moved(activities_now)
         moved_rounds = moved.select("roundId").unionByName(moved.select(F.col("was").alias("roundId")))
         touched = rounds.unionByName(act_rounds).unionByName(answer_rounds).unionByName(moved_rounds).where(F.col("roundId").isNotNull())
         # Bounded by the number of rounds, a small dimension.
@@ -240,9 +239,16 @@ class IncrementalRoundScores:
             self._remember(tables)
         return touched
 
+    def _moved(self, activities_now: DataFrame) -> DataFrame:
+        """Activities that aren't in the round they were in (``was``) at the last update; gone ones have none."""
+        was = self.places.read(PLACES_SCHEMA).withColumnRenamed("roundId", "was")
+        return was.join(activities_now.select("activityId", "roundId"), "activityId", "full").where(~F.col("was").eqNullSafe(F.col("roundId")))
+
     def _remember(self, tables: QuizTables) -> None:
-        """Store each activity's round, after the scores: a batch that is redone finds the same moves."""
-        self.places.overwrite(tables.activities.select("activityId", "roundId"))
+        """Store the rounds of activities that moved, after the scores: a batch that is redone finds the same moves."""
+        moved = self._moved(tables.activities).select("activityId", "roundId")
+        if not moved.isEmpty():
+            self.places.merge(moved)
 
     def __call__(self, job, batch: DataFrame, batch_id: int) -> None:
         self.update(job, batch_id, state_tables(job))
@@ -260,7 +266,8 @@ def write_by_round(
     cols = [f.name for f in schema.fields]
     rows = materialize(df.select(*cols))
     mode = "static" if rounds is None else "dynamic"
-    rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("roundId").parquet(path)
+    # One file per round, large rounds split.
+    rows.hint("rebalance", "roundId").write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("roundId").parquet(path)
     if rounds is None:
         return
     present = {r[0] for r in rows.select("roundId").distinct().collect()}
