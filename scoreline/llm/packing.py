@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreline.llm.tokens import slices, text_encoder
+from scoreline.llm.tokens import BYTES_AT_ONCE, slices, text_encoder
 from scoreline.session import materialize
 
 
@@ -33,20 +33,20 @@ class Capacity:
     rule: str = "norm"  # or "dot"
 
 
-def token_pieces(docs: DataFrame, vocabulary: str, size: int, end_id: int = 1) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary: str, size: int, end_id: int = 1, bytes_at_once: int = BYTES_AT_ONCE) -> DataFrame:
     """Encode ``text``, close each document with ``end_id`` and cut it every ``size`` tokens.
 
     One row per piece: doc_id, piece (from 0), start (the document's tokens
     before it), length, ids_crc32 (over little-endian unsigned 32-bit ids). A null text
     counts as empty and gives one piece holding the end id. Rows that share a
-    ``doc_id`` are separate documents.
+    ``doc_id`` are separate documents. Words are encoded once per ``bytes_at_once`` of text: fewer take less memory and more time.
     """
 
     def cut(batches):
         encoder = text_encoder(vocabulary)
         for batch in batches:
             done = 0
-            for texts in slices(batch["text"]):
+            for texts in slices(batch["text"], bytes_at_once):
                 ids, offsets = encoder.encode(texts, end_id)
                 rows = [
                     (done + i, k, at - first, len(part), zlib.crc32(part))

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 
 BYTES_AT_ONCE = 16 << 20
 PIECES_AT_ONCE = 1000
+STRETCHES_AT_ONCE = 100_000
 
 WHITE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 # First bytes of the white space outside ASCII: what starts with one of them isn't cut off.
@@ -63,8 +64,12 @@ def cut_pieces(texts: pa.LargeStringArray, breaks: np.ndarray = WHITE) -> tuple[
 
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The stretches of ``values`` that begin at ``starts``, one after another."""
-    ends = np.cumsum(lengths)
-    return values[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
+    parts = [values[:0]]
+    for at in range(0, len(starts), STRETCHES_AT_ONCE):  # positions take more room than what they point at
+        start, length = starts[at : at + STRETCHES_AT_ONCE], lengths[at : at + STRETCHES_AT_ONCE]
+        ends = np.cumsum(length)
+        parts.append(values[np.repeat(start - ends + length, length) + np.arange(ends[-1])])
+    return np.concatenate(parts)
 
 
 class TextEncoder:
