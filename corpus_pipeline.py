@@ -3,6 +3,12 @@
 Each stage takes the documents that the one before kept and returns a table,
 which is written as Parquet and read again as the next stage's input. All but
 the last return the columns of ``documents``.
+
+Repeated rows are copies of each other, null and empty texts are documents like others, and an empty table gives
+an empty result. Further columns of ``documents`` are kept up to packing, whatever their names.
+
+Stages that hand texts to Python take ``ROWS_AT_ONCE`` at a time, which they set for the session: the
+stages run one after another in the same executors, whose memory Spark's own default of 10,000 long texts would fill.
 """
 
 from __future__ import annotations
@@ -14,8 +20,16 @@ from scoreline.llm.tokens import vocabulary_path
 from scoreline.session import materialize
 
 
+ROWS_AT_ONCE = 1000
+
+
+def hand_over_few_rows(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_AT_ONCE))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
+    hand_over_few_rows(spark)
     return quality.keep_good(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
@@ -26,6 +40,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
+    hand_over_few_rows(spark)
     return near_dedup.drop_near_copies(docs)
 
 
@@ -36,6 +51,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document piece in a training sequence of 4096 tokens."""
+    hand_over_few_rows(spark)
     return packing.pack(packing.token_pieces(docs, vocabulary_path("word_bpe_49k.json"), 4096))
 
 
