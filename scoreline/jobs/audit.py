@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 from scoreline.jobs.cdc import run_ingest
 from scoreline.plans import audit, scores
 from scoreline.plans.cdc import state_from_history
+from scoreline.plans.repair import repair_events, repair_messages
+from scoreline.plans.snapshot import JSON_KEEP_NULLS
 from scoreline.session import materialize, new_run_dir
 from scoreline.sinks.files import list_names
-from scoreline.sources.tables import QuizTables, read_quiz_table
-from scoreline.specs import ACTIVITIES, ANSWERS, QUIZ_TABLES, USERS
+from scoreline.sources.tables import QuizTables, read_broker_dump, read_quiz_table
+from scoreline.specs import ACTIVITIES, ANSWERS, QUIZ_TABLES, USERS, TableSpec
 from scoreline.streaming.ingest import IngestJob
 from scoreline.streaming.refresh import ROUND_SCORES_SCHEMA
 
+REPAIR_BATCHES = 1 << 62  # a stream never counts this far
+
 
 def group_membership_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every group that a user joined, moved to or left by deletion, with its broker time."""
@@ -25,20 +29,60 @@ def group_membership_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit.group_changes(job.read_history(USERS))
 
 
-def replica_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows missing, left over or different in the replica, per table; the differing rows are written beside the ingest's outputs."""
-    job = run_ingest(spark, base_dir, job="replica_reconciliation")
+def replica_pairs(spark: SparkSession, base_dir: str, job: IngestJob, spec: TableSpec) -> DataFrame:
+    """The row of each key in the source table and in the ingested state."""
+    source = read_quiz_table(spark, base_dir, spec)
+    for column in spec.epoch_millis_columns:  # the stream carries whole milliseconds
+        source = source.withColumn(column, F.date_trunc("millisecond", column))
+    return materialize(audit.paired_rows(source, job.current(spec), spec))
+
+
+def reconcile(spark: SparkSession, base_dir: str, job: IngestJob, folder: str) -> DataFrame:
+    """Counts of what differs between source and state per table; the differing rows are written to ``folder``."""
     counts = []
     for spec in QUIZ_TABLES:
-        source = read_quiz_table(spark, base_dir, spec)
-        for column in spec.epoch_millis_columns:  # the stream carries whole milliseconds
-            source = source.withColumn(column, F.date_trunc("millisecond", column))
-        pairs = materialize(audit.paired_rows(source, job.current(spec), spec))
-        pairs.where(~F.col("source").eqNullSafe(F.col("state"))).write.parquet(f"{job.layout.root}/differences/{spec.name}")
+        pairs = replica_pairs(spark, base_dir, job, spec)
+        pairs.where(~F.col("source").eqNullSafe(F.col("state"))).write.parquet(f"{folder}/{spec.name}")
         counts.append(audit.difference_counts(pairs, spec.name))
     return reduce(DataFrame.unionByName, counts)
 
 
+def replica_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows missing, left over or different in the replica, per table; the differing rows are written beside the ingest's outputs."""
+    job = run_ingest(spark, base_dir, job="replica_reconciliation")
+    return reconcile(spark, base_dir, job, f"{job.layout.root}/differences")
+
+
+class ReplicaStillDiffers(RuntimeError):
+    """The replica isn't in line with its source after a repair."""
+
+
+def repair(spark: SparkSession, base_dir: str, job: IngestJob, number: int = 1) -> DataFrame:
+    """Apply the events that bring the stored state in line with the source, check the outcome and return them.
+
+    The messages go through ingest, so history and notices hold them too. ``number`` counts the repairs of one
+    replica: each has its own broker partition, below those of the broker, and a batch id above those of the stream.
+    """
+    folder = f"{job.layout.root}/repairs/{number}"
+    events, messages = [], []
+    for spec in QUIZ_TABLES:
+        found = materialize(repair_events(replica_pairs(spark, base_dir, job, spec), spec))
+        events.append(found.select("topic", "op", *[F.to_json(side, JSON_KEEP_NULLS).alias(f"{side}_json") for side in ("before", "after")]))
+        messages.append(repair_messages(found, job.read_state(spec), -number))
+    reduce(DataFrame.unionByName, messages).write.parquet(f"{folder}/messages")
+    job.process(read_broker_dump(spark, f"{folder}/messages"), REPAIR_BATCHES + number)
+    counts = reconcile(spark, base_dir, job, f"{folder}/differences")
+    left = counts.where("missing_rows + extra_rows + changed_rows > 0").collect()  # a row per table
+    if left:
+        raise ReplicaStillDiffers(", ".join(row["table_name"] for row in left))
+    return reduce(DataFrame.unionByName, events)
+
+
+def replica_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The change events that bring a drifted replica back in line with its source, after they were applied to it."""
+    return repair(spark, base_dir, run_ingest(spark, base_dir, job="replica_repair"))
+
+
 def late_parent_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current answers whose activity or user is missing or came later than they did."""
     job = run_ingest(spark, base_dir, tables=(USERS, ACTIVITIES, ANSWERS), job="late_parent_report")

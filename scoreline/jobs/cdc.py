@@ -7,17 +7,20 @@ history, rejects, state or notices back with their declared schemas.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import StreamingQueryException
 
 from scoreline.functions.coerce import coerce_integer
 from scoreline.functions.envelope import decode, parse_envelopes, table_of_topic
-from scoreline.plans.cdc import history_schema, state_from_history
+from scoreline.plans.cdc import state_from_history
 from scoreline.session import new_run_dir
 from scoreline.sources.replay import land_as_drops
 from scoreline.sources.tables import read_broker_dump, read_broker_stream, table_path
 from scoreline.specs import ACTIVITIES, ANSWERS, GROUPS, QUIZ_TABLES, ROUNDS, USERS, TableSpec
+from scoreline.streaming.compaction import merge_history, stored_files
 from scoreline.streaming.ingest import IngestJob, IngestLayout
 
 AS_OF = "2026-06-01 00:00:00"
@@ -132,10 +135,24 @@ def cdc_ingest_resume(spark: SparkSession, base_dir: str) -> DataFrame:
     return job.summary()
 
 
+def history_compaction(spark: SparkSession, base_dir: str, drops: int = 4) -> DataFrame:
+    """Rows and files per table and day of a history whose many small files were merged."""
+    root = new_run_dir(spark, "history_compaction")
+    landing = land_as_drops(read_broker_dump(spark, table_path(base_dir, CHANGE_DUMP)), f"{root}/landing", drops)
+    job = IngestJob(spark, IngestLayout(f"{root}/ingest"))
+    job.run(read_broker_stream(spark, landing, max_files_per_trigger=1))
+    for spec in job.tables:
+        merge_history(job, spec)
+    days = [
+        stored_files(job.read_history(spec)).groupBy("ingest_date").agg(F.sum("rows").alias("history_rows"), F.count("*").alias("files_after")).select(F.lit(spec.name).alias("table_name"), "*")
+        for spec in job.tables
+    ]
+    return reduce(DataFrame.unionByName, days)
+
+
 def _as_of(spark: SparkSession, base_dir: str, spec: TableSpec, as_of: str) -> DataFrame:
     job = run_ingest(spark, base_dir, tables=(spec,), job=f"{spec.name}_as_of")
-    history = spark.read.schema(history_schema(spec)).parquet(job.layout.history(spec))
-    return state_from_history(history.where((F.col("timestamp") < F.lit(as_of).cast("timestamp")) & (F.col("ingest_date") <= F.lit(as_of).cast("date"))), spec)
+    return state_from_history(job.read_history(spec).where((F.col("timestamp") < F.lit(as_of).cast("timestamp")) & (F.col("ingest_date") <= F.lit(as_of).cast("date"))), spec)
 
 
 def answers_as_of(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -48,6 +48,7 @@ from scoreline.session import scratch_scope
 from scoreline.sinks.files import path_exists, remove_own_folder
 from scoreline.sinks.keyed import KeyedTable
 from scoreline.specs import QUIZ_TABLES, TableSpec
+from scoreline.streaming.merges import HistoryMerges
 
 REJECTS_SCHEMA = T.StructType(
     [
@@ -131,7 +132,10 @@ class IngestJob:
         path = self.layout.history(spec)
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], history_schema(spec))
-        return self.spark.read.schema(history_schema(spec)).parquet(path)
+        return self.merges(spec).visible(self.spark.read.schema(history_schema(spec)).parquet(path))
+
+    def merges(self, spec: TableSpec) -> HistoryMerges:
+        return HistoryMerges(self.spark, f"{self.layout.root}/merges/{spec.name}")
 
     def read_state(self, spec: TableSpec) -> DataFrame:
         """All state rows of a table, tombstones included."""
