@@ -13,11 +13,14 @@ stages run one after another in the same executors, whose memory Spark's own def
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreline.llm import exact_dedup, mixing, near_dedup, packing, quality
+from scoreline.llm.source_report import before_and_after, stage_counts
 from scoreline.llm.tokens import vocabulary_path
-from scoreline.session import materialize
+from scoreline.session import materialize, new_run_dir
 
 
 ROWS_AT_ONCE = 1000
@@ -64,9 +67,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of a data folder."""
+def outcomes(spark: SparkSession, sf_dir: str) -> Iterator[tuple[str, DataFrame]]:
+    """The documents of a data folder, then what each stage makes of them."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
+    yield "documents", docs
+    for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+        yield name, docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stages over the documents of a data folder."""
+    *_, (_, packed) = outcomes(spark, sf_dir)
+    return packed
+
+
+def source_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents, words and copies per source before and after all stages; the counts after every stage are written beside it."""
+    folder = new_run_dir(spark, "corpus_source_report")
+    stage_counts(list(outcomes(spark, sf_dir))).write.parquet(f"{folder}/stages")
+    return before_and_after(spark.read.parquet(f"{folder}/stages"), len(STAGES))
