@@ -15,14 +15,17 @@ def earliest_from(rows: DataFrame, marks: DataFrame, keys: Sequence[str], time:
     order day by day, so no task sorts more than a day of one key; what later
     days hold comes from a table with one row per key and day. Both inputs are
     read twice, so they should be stored tables. Null keys match nothing.
+
+    Windows run from the latest time back: their frames then grow with each row, where frames that end at the
+    last row would be gone through again for every row.
     """
     of_day = F.to_date(time).alias("_day")
     both = rows.withColumn("_row", F.lit(True)).unionByName(marks.select(*keys, time, value), allowMissingColumns=True).select("*", of_day)
-    onward = Window.partitionBy(*keys, "_day").orderBy(time).rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    onward = Window.partitionBy(*keys, "_day").orderBy(F.desc(time)).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     today = both.withColumn(value, F.min(value).over(onward)).where("_row")
 
     days = rows.select(*keys, of_day).unionByName(marks.select(*keys, of_day)).distinct()
     least = marks.groupBy(*keys, of_day).agg(F.min(value).alias("_least"))
-    after = Window.partitionBy(*keys).orderBy("_day").rowsBetween(1, Window.unboundedFollowing)
+    after = Window.partitionBy(*keys).orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
     later = days.join(least, [*keys, "_day"], "left").select(*keys, "_day", F.min("_least").over(after).alias("_later"))
     return today.join(later, [*keys, "_day"], "left").select(*rows.columns, F.least(value, "_later").alias(value))

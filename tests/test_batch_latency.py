@@ -4,6 +4,7 @@ import pytest
 from conftest import sf_dir
 
 from scoreline.jobs import cdc, notices
+from scoreline.operators.asof import earliest_from
 from scoreline.plans.notices import stage_timings
 from scoreline.sources.tables import read_broker_dump, table_path
 
@@ -31,3 +32,12 @@ def test_batches_and_refreshes(spark, name):
         newest = max((c for c in commits if c is not None), default=None)
         assert r["done"] == done
         assert r["delay_ms"] == (None if done is None or newest is None else done // 1000 - newest)
+
+
+def test_no_row_goes_through_the_rest_of_its_day(spark):
+    times = spark.range(20).selectExpr("timestamp_seconds(id * 20000) AS time")
+    marks = times.selectExpr("time", "time AS mark").where("unix_seconds(time) % 60000 = 0")
+    found = earliest_from(times, marks, [], "time", "mark")
+    assert "unboundedfollowing" not in found._jdf.queryExecution().toString().lower()
+    want = {n * 20000: next((m * 20000 for m in range(n, 20) if m % 3 == 0), None) for n in range(20)}
+    assert dict(map(tuple, found.selectExpr("unix_seconds(time)", "unix_seconds(mark)").collect())) == want
