@@ -103,6 +103,8 @@ def competition_rank(
         (F.lit(1) + F.col("_rank_above_b") + F.col("_rank_above_s")).cast("int").alias(out),
         F.explode(F.sequence(F.lit(0).cast("long"), F.floor(F.col("_rank_n") / ROWS_PER_SCORE))).alias("_rank_deal"),
     )
+    # Once stored, its size is known before the join is planned: a small one is broadcast, and the ranked rows needn't be shuffled.
+    rank_table = materialize(rank_table)
     # At most one row per ROWS_PER_SCORE rows of the input.
     hot = counts.where(F.col("_rank_n") >= ROWS_PER_SCORE).select(
         *parts, "_rank_score", (F.floor(F.col("_rank_n") / ROWS_PER_SCORE) + 1).alias("_rank_deals")

@@ -26,3 +26,9 @@ def test_rank_matches_brute_force(spark, data):
         else:
             want = 1 + sum(1 for x in peers if x is not None and round(x, 6) > round(s, 6))
         assert got[i] == want, (i, p, s)
+
+
+def test_rows_with_few_different_scores_stay_where_they_are(spark):
+    rows = spark.range(1000).selectExpr("id % 3 AS round", "CAST(id % 7 AS DOUBLE) AS score")
+    plan = competition_rank(rows, "score", ["round"])._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
