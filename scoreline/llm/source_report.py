@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoreline.session import materialize
+
 FIGURES = ["documents", "words", "copies"]
 
 
@@ -32,11 +34,13 @@ def stage_counts(stages: list[tuple[str, DataFrame]]) -> DataFrame:
 
     The first entry is the input. Later ones count a document once however often it was drawn. An entry without texts, such as
     packed pieces, says which documents of the entry before are left.
+
+    The facts of each entry are stored, so that its texts are read only once.
     """
     counts = []
     for number, (name, docs) in enumerate(stages):
         if "text" in docs.columns:
-            rows = facts(docs).distinct() if number else facts(docs)
+            rows = materialize(facts(docs).distinct() if number else facts(docs))
         else:
             rows = rows.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
         counts.append(source_counts(rows).select(F.lit(number).alias("stage"), F.lit(name).alias("name"), "source", *FIGURES))

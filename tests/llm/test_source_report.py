@@ -32,6 +32,13 @@ def test_small_stages(spark):
     assert stage_counts([("all", docs.limit(0))]).count() == 0
 
 
+def test_texts_are_read_once(spark):
+    docs = spark.range(9).selectExpr("id AS doc_id", "'a' AS source", "concat('word ', id) AS text")
+    pieces = docs.select("doc_id")
+    plan = stage_counts([("all", docs), ("kept", docs), ("packed", pieces)])._jdf.queryExecution().toString()
+    assert "regexp_count" not in plan.lower() and "sha2" not in plan.lower()
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_report(spark, folder):
     want = plain_counts(tuple(r.values()) for r in pq.read_table(f"{sf_dir(folder)}/documents.parquet", columns=["doc_id", "source", "text"]).to_pylist())
