@@ -4,11 +4,13 @@ import hashlib
 import random
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from scoreline.llm import alignment
 from scoreline.llm.tokens import vocabulary_path
+from scoreline.session import materialize
 
 A, B = vocabulary_path("byte_bpe_50k.json"), vocabulary_path("piece_bpe_32k.model")
 
@@ -68,3 +70,14 @@ def test_aligned_tokens(spark, monkeypatch):
         assert got.pop(number) == expected, repr(texts[number])
     assert not got
     assert alignment.align_tokens(given.limit(0), A, B).count() == 0
+
+
+def test_stored_blocks_share_no_pages(spark):
+    docs = spark.createDataFrame([(n, f"word {n} " * 50) for n in range(60)], "doc_id long, text string").coalesce(1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "20")  # a block holds no more than a batch
+    try:
+        stored = materialize(alignment.blocks(docs, A, B), **alignment.BLOCK_BY_BLOCK)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    files = [pq.ParquetFile(name.removeprefix("file://")) for name in stored.inputFiles()]
+    assert sum(f.metadata.num_rows for f in files) == sum(f.num_row_groups for f in files) == 3
