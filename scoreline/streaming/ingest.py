@@ -156,22 +156,14 @@ class IngestJob:
         return self.spark.read.schema(NOTICE_SCHEMA).parquet(self.layout.notices)
 
     # ---------- micro-batch ----------
-    def _topics(self) -> list[str]:
-        return [change_topic(s, self.topic_prefix) for s in self.tables]
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        mine = batch.where(F.col("topic").isin(*self._topics())).dropDuplicates(BROKER_COORDS)
-        decoded = decode(mine).withColumn("_table", table_of_topic(F.col("topic"))).persist()
-        parsed = {
-            spec.name: parse_envelopes(decoded.where(F.col("_table") == spec.name), spec).persist()
-            for spec in self.tables
-        }
         try:
-            self._write_rejects(list(parsed.values()), batch_id)
-            # The tables are independent: their history and state writes run as
-            # concurrent Spark jobs, so small tables do not wait on answers.
+            # The tables are independent: they are parsed and written by concurrent
+            # Spark jobs, so small tables do not wait on answers.
             with ThreadPoolExecutor(max_workers=len(self.tables)) as pool:
-                counts = list(pool.map(lambda spec: self._ingest_table(spec, parsed[spec.name], batch_id), self.tables))
+                parsed = list(pool.map(lambda spec: self._parse(spec, batch, batch_id), self.tables))
+                self._write_rejects(parsed, batch_id)
+                counts = list(pool.map(lambda spec, rows: self._ingest_table(spec, rows, batch_id), self.tables, parsed))
             self._write_notices(counts, batch_id)
             # Hooks write their results before returning, so the scratch
             # copies they checkpoint can go when the batch is done.
@@ -179,14 +171,22 @@ class IngestJob:
                 for hook in self.after_batch:
                     hook(self, batch, batch_id)
         finally:
-            for p in parsed.values():
-                p.unpersist()
-            decoded.unpersist()
             remove_own_folder(self.spark, f"{self.layout.root}/_staging/batch={batch_id}")
 
+    def _parse(self, spec: TableSpec, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's messages of one table, parsed, each once.
+
+        They are read from files: a backlog is too large for the executors' caches. Only
+        rejected messages keep their text, and repeats are found after parsing, so what is
+        sorted and written is a fraction of the messages.
+        """
+        parsed = parse_envelopes(decode(batch.where(F.col("topic") == change_topic(spec, self.topic_prefix))), spec)
+        text = F.when(F.col("reject_reason").isNotNull(), F.col("value_text")).alias("raw_value")
+        return self._stage(parsed.select(*BROKER_COORDS, "timestamp", "env", "reject_reason", text).dropDuplicates(BROKER_COORDS), f"parsed-{spec.name}", batch_id)
+
     def _ingest_table(self, spec: TableSpec, parsed: DataFrame, batch_id: int) -> DataFrame:
         """History then state for one table; returns its batch row count (lazy)."""
-        valid = parsed.where(F.col("value").isNotNull() & F.col("reject_reason").isNull())
+        valid = parsed.where(F.col("env").isNotNull() & F.col("reject_reason").isNull())
         history = self._write_history(spec, valid, batch_id)
         if self.after_history is not None:
             self.after_history(self, spec, batch_id)
@@ -201,7 +201,7 @@ class IngestJob:
                 "partition",
                 "offset",
                 "timestamp",
-                F.col("value_text").alias("raw_value"),
+                "raw_value",
                 F.col("reject_reason").alias("reason"),
                 F.to_date("timestamp").alias("ingest_date"),
             )
