@@ -257,3 +257,11 @@ def test_targets_of_uneven_sources(spark):
         sizes = {f"s{i}": r.choice([0, 1, 10, 1000, 50_000]) for i in range(12)} | {None: 7}
         got = {x.source: x.target for x in mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long")).collect()}
         assert got == pytest.approx(plain_targets(sizes))
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_many_different_words_are_encoded_as_in_whole_texts(name):
+    # Made-up words; a few texts hold what stands between pieces that are encoded together.
+    texts = [" ".join(f"w{n * k}x{k}" for k in range(97)) + ("<|endoftext|>" * (n % 9 == 0)) for n in range(40)]
+    whole = Tokenizer.from_file(vocabulary_path(name))
+    assert encode(name, texts) == [whole.encode(text, add_special_tokens=False).ids for text in texts]
