@@ -119,6 +119,91 @@ def test_languages_are_told_by_the_text(spark, rows):
     assert {r.doc_id: r.score for r in got} == pytest.approx({r.doc_id: again[r.doc_id] for r in got})
 
 
+def plain_score(tree, counts, text):
+    """log10 probability of a text of leaves, read word by word and step by step."""
+
+    def way(leaf):
+        while tree.parent[leaf] >= 0:
+            yield leaf
+            leaf = tree.parent[leaf]
+
+    languages = range(len(counts[0]))
+    below = {node: [0] * len(languages) for node in range(len(tree.parent))}
+    for leaf, n in enumerate(counts):
+        for node in [*way(leaf), len(tree.parent) - 1]:
+            below[node] = [a + b for a, b in zip(below[node], n, strict=True)]
+
+    def predictors(node):
+        here, there = below[node], below[tree.sibling[node]]
+        share = (sum(here) + 0.5) / (sum(here) + sum(there) + 1)
+        return [math.log(share / (1 - share)), *(math.log((a + share) / (b + 1 - share)) for a, b in zip(here, there, strict=True))]
+
+    whole = below[len(tree.parent) - 1]
+    seen = [math.log((n + 1) / (sum(whole) + len(whole))) for n in whole]
+    weights = [[0.0, *(float(k == g) for k in languages)] for g in languages]
+    likely, at, size = [], 0, 1
+    while at < len(text):
+        gate = [1 / sum(math.exp(min(700, other - s)) for other in seen) for s in seen]
+        mix = [sum(g * w[k] for g, w in zip(gate, weights, strict=True)) for k in range(len(languages) + 1)]
+        slope = [0.0] * len(mix)
+        for leaf in text[at : at + size]:
+            likely.append(1.0)
+            for x in map(predictors, way(leaf)):
+                right = 1 / (1 + math.exp(-sum(w * v for w, v in zip(mix, x, strict=True))))
+                likely[-1] *= right
+                slope = [s + (1 - right) * v for s, v in zip(slope, x, strict=True)]
+                seen = [s - math.log(1 + math.exp(-v)) for s, v in zip(seen, x[1:], strict=True)]
+        rate = min(text_scores.RATE, text_scores.FARTHEST / max(1e-9, math.hypot(*slope)))
+        weights = [[w + rate * g * s for w, s in zip(ws, slope, strict=True)] for g, ws in zip(gate, weights, strict=True)]
+        at, size = at + size, min(text_scores.STRETCH, at + size)
+    score = 0.0
+    for i, p in enumerate(likely):
+        for n, strength in enumerate(text_scores.ADAPTING):
+            after = [text[j] for j in range(n, i) if i >= n and text[j - n : j] == text[i - n : i]]
+            p = (after.count(text[i]) + strength * p) / (len(after) + strength)
+        score += math.log10(p)
+    return score
+
+
+def test_scores_against_a_plain_version(spark):
+    r = random.Random(5)
+    # Made up for the test: two languages that share some words.
+    known = {"aa": [f"a{i}" for i in range(40)] + ["x", "y"], "bb": [f"b{i}" for i in range(25)] + ["y", "z"]}
+    docs = [(i, " ".join(r.choices(known[lang], range(1, len(known[lang]) + 1), k=r.choice([3, 40, 300]))), lang, "s") for i in range(120) for lang in ["aa", "bb", "aa"][i % 3 : i % 3 + 1]]
+    held = lambda i: zlib.crc32(str(i).encode()) % 7 == 2
+    tokens = lambda t: [*t.encode().split(), b""]
+    by_language = [Counter(w for i, t, lang, _ in docs if lang == one and not held(i) for w in tokens(t)) for one in ("aa", "bb")]
+    words = sorted(by_language[0] | by_language[1], key=text_scores._word_key)
+    once = [sum(c[w] == 1 and by_language[0][w] + by_language[1][w] == 1 for w in words) for c in by_language]
+    counts = [*([c[w] for c in by_language] for w in words), [0, 0], [0, 0], [0, 0], once]
+    tree = text_scores.WordTree(np.array(counts))
+    got = {row.doc_id: row for row in text_scores.scores(table(spark, docs)).collect()}
+    for i, text, *_ in docs:
+        score = plain_score(tree, counts, [words.index(w) for w in tokens(text)])
+        assert got[i].score == pytest.approx(score, rel=1e-4)
+        assert got[i].bits_per_byte == pytest.approx(-score * math.log2(10) / (len(text) + 1), rel=1e-4)
+
+
+def test_weights_of_predictors_adapt_to_a_text():
+    r = np.random.default_rng(3)
+    counts = r.integers(0, 50, (30, 3))
+    tree = text_scores.WordTree(counts)
+    text = r.choice(30, 500, p=counts[:, 1] / counts[:, 1].sum())
+    after = [tree.log(np.append(text, leaf), np.array([501]))[-1] for leaf in range(30)]
+    assert np.exp(after).sum() == pytest.approx(1, abs=1e-4)
+    first, later = tree.log(np.concatenate([text[-100:], text]), np.array([100, 500]))[[0, -100]]
+    assert first != pytest.approx(later, abs=1e-3)
+    assert tree.log(np.tile(text[:5], 300), np.array([1500]))[-5:].sum() > tree.log(text[:5], np.array([5])).sum() + 1
+
+
+def test_very_long_new_words_have_a_score(spark, rows):
+    # Made up for the test: a word of 5000 letters in a text that isn't learned from.
+    new = next(i for i in range(2000, 3000) if zlib.crc32(str(i).encode()) % 7 == 2)
+    got = text_scores.scores(table(spark, [*rows[:300], (new, sentence("aa", 2000, 7).replace(" ", ""), "aa", "s0")])).collect()
+    assert all(math.isfinite(r.score) for r in got)
+    assert next(r.score for r in got if r.doc_id == new) < -1000
+
+
 def test_neighbours_against_a_full_scan(spark):
     r = np.random.default_rng(1)
     centres = r.normal(size=(20, 16)) * 3
