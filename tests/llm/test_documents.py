@@ -10,13 +10,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import xxhash
 from tokenizers import Tokenizer
 
 from scoreline.llm import exact_dedup, mixing, near_dedup, packing, token_files
 from scoreline.llm.components import components
-from scoreline.llm.tokens import text_encoder, vocabulary_path
+from scoreline.llm.tokens import PieceMemory, TextEncoder, text_encoder, vocabulary_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, keep string, digest int, `row` int"
 
@@ -265,3 +266,29 @@ def test_many_different_words_are_encoded_as_in_whole_texts(name):
     texts = [" ".join(f"w{n * k}x{k}" for k in range(97)) + ("<|endoftext|>" * (n % 9 == 0)) for n in range(40)]
     whole = Tokenizer.from_file(vocabulary_path(name))
     assert encode(name, texts) == [whole.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_words_of_earlier_texts_are_not_encoded_again(monkeypatch):
+    encoder, given = TextEncoder(vocabulary_path("word_bpe_49k.json")), []
+    encode_pieces = encoder._encode_pieces
+    monkeypatch.setattr(encoder, "_encode_pieces", lambda pieces: given.extend(pieces) or encode_pieces(pieces))
+    first = encoder.encode(pa.array(["one two three", "two " + "x" * 50], pa.large_string()), 1)
+    assert sorted(given) == sorted(["one", " two", " three", "two", " " + "x" * 50])
+    given.clear()
+    again = encoder.encode(pa.array(["one two three", "two " + "x" * 50], pa.large_string()), 1)
+    assert given == [" " + "x" * 50]  # long pieces aren't kept
+    assert [a.tolist() for a in again] == [a.tolist() for a in first]
+
+
+def test_piece_memory_keeps_the_latest():
+    asked = []
+
+    def sizes(pieces):
+        asked.extend(pieces.to_pylist())
+        return pa.record_batch({"piece": pieces, "size": pc.binary_length(pieces)})
+
+    memory = PieceMemory(sizes, kept=3)
+    for pieces, new in [("a bb", "a bb"), ("bb ccc dddd", "ccc dddd"), ("dddd a bb", "a"), ("e", "e"), ("dddd a bb", "bb"), ("1 2 3 4 5", "1 2 3 4 5"), ("3 5", "5"), ("", "")]:
+        asked.clear()
+        rows = memory.rows(pa.array(pieces.split(), pa.large_string()))
+        assert (rows["size"].to_pylist(), asked) == ([len(p) for p in pieces.split()], new.split())
