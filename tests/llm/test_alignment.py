@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -81,3 +82,12 @@ def test_stored_blocks_share_no_pages(spark):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     files = [pq.ParquetFile(name.removeprefix("file://")) for name in stored.inputFiles()]
     assert sum(f.metadata.num_rows for f in files) == sum(f.num_row_groups for f in files) == 3
+
+
+def test_words_of_earlier_blocks_are_not_aligned_again(monkeypatch):
+    both, given = alignment.Aligner(A, B), []
+    spans = both.spans
+    monkeypatch.setattr(both, "spans", lambda text: given.append(text) or spans(text))
+    blocks = [alignment.block_of(both, pa.array([7]), pa.array([text], pa.large_string())) for text in ("one two", "two three one ", "one two")]
+    assert given == [" one two", " three", " one "]
+    assert blocks[0]["groups_sha256"] == blocks[2]["groups_sha256"]
