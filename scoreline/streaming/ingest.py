@@ -174,20 +174,27 @@ class IngestJob:
             remove_own_folder(self.spark, f"{self.layout.root}/_staging/batch={batch_id}")
 
     def _parse(self, spec: TableSpec, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's messages of one table, parsed, each once.
+        """The batch's messages of one table as history rows, each once. Rejected messages and tombstones have no ``op``.
 
-        They are read from files: a backlog is too large for the executors' caches. Only
-        rejected messages keep their text, and repeats are found after parsing, so what is
-        sorted and written is a fraction of the messages.
+        They are read from files: a backlog is too large for the executors' caches. Repeats are
+        found among typed rows, and only rejected messages keep their text, so what is
+        sorted and written is a fraction of the messages. The rows are dealt out before they are
+        sorted: a message has few repeats, so dropping them in each input file first would
+        sort whole files and leave as many rows.
         """
-        parsed = parse_envelopes(decode(batch.where(F.col("topic") == change_topic(spec, self.topic_prefix))), spec)
-        text = F.when(F.col("reject_reason").isNotNull(), F.col("value_text")).alias("raw_value")
-        return self._stage(parsed.select(*BROKER_COORDS, "timestamp", "env", "reject_reason", text).dropDuplicates(BROKER_COORDS), f"parsed-{spec.name}", batch_id)
+        topic = change_topic(spec, self.topic_prefix)
+        parsed = parse_envelopes(decode(batch.where(F.col("topic") == topic)), spec)
+        rejected = F.col("reject_reason").isNotNull()
+        valid = parsed.withColumn("env", F.when(~rejected, F.col("env")))
+        rows = history_rows(valid, spec, "reject_reason", F.when(rejected, F.col("value_text")).alias("raw_value")).drop("topic")
+        place = ["offset", "partition"]
+        once = rows.repartition(*place).dropDuplicates(place).withColumn("topic", F.lit(topic))
+        return self._stage(once, f"parsed-{spec.name}", batch_id)
 
     def _ingest_table(self, spec: TableSpec, parsed: DataFrame, batch_id: int) -> DataFrame:
         """History then state for one table; returns its batch row count (lazy)."""
-        valid = parsed.where(F.col("env").isNotNull() & F.col("reject_reason").isNull())
-        history = self._write_history(spec, valid, batch_id)
+        events = parsed.where(F.col("op").isNotNull()).drop("reject_reason", "raw_value")
+        history = self._write_history(spec, events, batch_id)
         if self.after_history is not None:
             self.after_history(self, spec, batch_id)
         self.state_table(spec).merge(reduce_state(state_rows(history, spec), spec))
@@ -203,7 +210,7 @@ class IngestJob:
                 "timestamp",
                 "raw_value",
                 F.col("reject_reason").alias("reason"),
-                F.to_date("timestamp").alias("ingest_date"),
+                "ingest_date",
             )
             rejects = r if rejects is None else rejects.unionByName(r)
         if path_exists(self.spark, self.layout.rejects):
@@ -245,9 +252,8 @@ class IngestJob:
         rows.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def _write_history(self, spec: TableSpec, valid: DataFrame, batch_id: int) -> DataFrame:
+    def _write_history(self, spec: TableSpec, rows: DataFrame, batch_id: int) -> DataFrame:
         path = self.layout.history(spec)
-        rows = history_rows(valid, spec)
         if path_exists(self.spark, path):
             rows = self._without_earlier(rows, self.read_history(spec), batch_id)
         staged = self._write_by_date(rows, f"history-{spec.name}", path, batch_id)
